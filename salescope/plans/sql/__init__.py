@@ -4,7 +4,8 @@ Each ``<query>.sql`` file states a query's result in portable SQL over the
 source tables (as views named after them), independent of the Spark plan
 that computes it. Two placeholders keep the files short:
 
-* ``{{sales_enriched}}`` inlines ``sales_enriched.sql`` (the enriched lines);
+* ``{{sales_enriched}}`` inlines ``sales_enriched.sql`` (the enriched lines),
+  and ``{{fact_sales}}``, ``{{dim_date}}`` and ``{{star}}`` the star model's parts;
 * ``{{ratio:NUM|DEN}}`` is ``round(NUM / DEN, 2)`` with halves away from zero,
   computed in exact integer arithmetic on cents, null when DEN is 0 or null.
 """
@@ -28,6 +29,9 @@ def _ratio_sql(num: str, den: str) -> str:
 
 
 def expand(text: str) -> str:
+    text = text.replace("{{star}}", load_raw("_star"))
+    text = text.replace("{{fact_sales}}", load_raw("_fact_sales"))
+    text = text.replace("{{dim_date}}", load_raw("_dim_date"))
     text = text.replace("{{sales_enriched}}", load_raw("sales_enriched"))
     return _RATIO.sub(lambda m: _ratio_sql(m.group(1), m.group(2)), text)
 
