@@ -1,4 +1,4 @@
-"""Positions, tiles and neighbours in a total order, without a single-task window.
+"""Positions, tiles and running totals in a total order, without a single-task window.
 
 A window with no ``partitionBy`` (``row_number``, ``ntile``, a running sum)
 moves every row into one task. These operators instead range-partition the
@@ -122,10 +122,11 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column],
     """
     keyed = [F.col(g).asc_nulls_last() for g in group] + list(order)
     pos = with_position(df, keyed, "_gpos", partitions=partitions)
-    firsts = pos.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"),
-                                     F.count(F.lit(1)).alias("_gsize"))
-    out = pos.join(firsts, [pos[g].eqNullSafe(firsts[g]) for g in group]) \
-             .select(*[pos[c] for c in pos.columns], "_gfirst", "_gsize")
+    renamed = {g: f"_gkey{i}" for i, g in enumerate(group)}
+    firsts = pos.groupBy(*[F.col(g).alias(renamed[g]) for g in group]) \
+                .agg(F.min("_gpos").alias("_gfirst"), F.count(F.lit(1)).alias("_gsize"))
+    cond = [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
+    out = pos.join(firsts, cond).drop(*renamed.values())
     out = out.withColumn(name, F.col("_gpos") - F.col("_gfirst") + 1)
     if size:
         out = out.withColumn(size, F.col("_gsize"))

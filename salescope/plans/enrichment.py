@@ -36,14 +36,16 @@ def non_pending(orders: DataFrame) -> DataFrame:
 
 
 def enrich_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
-                 products: DataFrame, extra_line_columns: tuple[str, ...] = ()) -> DataFrame:
+                 products: DataFrame, extra_line_columns: tuple[str, ...] = (),
+                 extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Enriched sales lines from raw headers, lines, buyers and products.
 
     Repeated rows on any side multiply, exactly as an inner join does.
-    ``extra_line_columns`` carries more raw line columns through (for example
-    ``l_linenumber``).
+    ``extra_line_columns`` and ``extra_order_columns`` carry more raw columns
+    through (for example ``l_linenumber`` or load times).
     """
-    o = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus")
+    o = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus",
+                                   *extra_order_columns)
     c = customers.select("c_custkey", "c_name", "c_mktsegment", "c_nationkey")
     line_cols = ["l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount",
                  "l_tax", "l_shipmode", *extra_line_columns]
@@ -80,6 +82,7 @@ def enrich_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
         F.col("l_shipmode").alias("ship_mode"),
         pricing.promotion_tier("l_discount").alias("promotion_tier"),
         *[F.col(c) for c in extra_line_columns],
+        *[F.col(c) for c in extra_order_columns],
     )
 
 
