@@ -131,3 +131,22 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column],
     if size:
         out = out.withColumn(size, F.col("_gsize"))
     return out.drop("_gpos", "_gfirst", "_gsize")
+
+
+def with_next(df: DataFrame, group: list[str], order: list[Column], columns: list[str],
+              prefix: str = "next_", partitions: int | None = None) -> DataFrame:
+    """Attach the following row's ``columns`` inside each group (null on the last row).
+
+    Rows are numbered globally in ``(group, order)`` and joined to their
+    successor on position, an equi-join on a unique key, so a group holding a
+    large share of rows is spread like any other (no per-group window).
+    """
+    keyed = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    pos = with_position(df, keyed, "_npos", partitions=partitions)
+    nxt = pos.select((F.col("_npos") - 1).alias("_nprev"),
+                     *[F.col(g).alias(f"_ng{i}") for i, g in enumerate(group)],
+                     *[F.col(c).alias(prefix + c) for c in columns])
+    cond = [F.col("_npos") == F.col("_nprev")] + \
+           [F.col(g).eqNullSafe(F.col(f"_ng{i}")) for i, g in enumerate(group)]
+    out = pos.join(nxt, cond, "left")
+    return out.drop("_npos", "_nprev", *[f"_ng{i}" for i in range(len(group))])

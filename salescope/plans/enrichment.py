@@ -52,9 +52,11 @@ def enrich_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
     li = lineitems.select(*line_cols)
     p = products.select("p_partkey", "p_name", "p_mfgr", "p_type", "p_size")
 
-    joined = (o.join(c, o.o_custkey == c.c_custkey, "inner")
-               .join(li, o.o_orderkey == li.l_orderkey, "inner")
-               .join(p, li.l_partkey == p.p_partkey, "inner"))
+    # Column names are unique across the four sides, so conditions use names
+    # (safe when an input is itself derived from another input).
+    joined = (o.join(c, F.col("o_custkey") == F.col("c_custkey"), "inner")
+               .join(li, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
+               .join(p, F.col("l_partkey") == F.col("p_partkey"), "inner"))
 
     d = F.col("o_orderdate")
     return joined.select(

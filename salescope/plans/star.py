@@ -1,11 +1,11 @@
 """The reporting star: a line-level sales fact, three dimensions and their join.
 
 The fact keeps lines whose buyer or product is unknown (unlike the enriched
-sales table), so the star attaches dimensions with left joins. The date
-dimension holds at most one row per calendar day of the order history, a
-bound set by the calendar rather than the data volume, so it is broadcast;
-buyer and product dimensions grow with the data and are left to adaptive
-join selection.
+sales table), so the star attaches dimensions with left joins. No dimension
+is forced into a broadcast: buyers and products grow with the data, and the
+date dimension's size is only known after its distinct step runs, which is
+exactly when adaptive execution re-plans its join (typically as a broadcast,
+since it holds one row per observed day).
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def fact_sales(orders: DataFrame, lineitems: DataFrame) -> DataFrame:
     o = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate")
     li = lineitems.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice",
                           "l_discount", "l_shipmode")
-    j = o.join(li, o.o_orderkey == li.l_orderkey, "inner")
+    j = o.join(li, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
     return j.select(
         F.col("l_orderkey").alias("order_id"),
         F.col("l_partkey").alias("product_id"),
@@ -98,9 +98,9 @@ def star_join(fact: DataFrame, customers_dim: DataFrame, products_dim: DataFrame
     c = customers_dim.withColumnRenamed("customer_id", "_c_id")
     p = products_dim.withColumnRenamed("product_id", "_p_id")
     d = dates_dim.withColumnRenamed("order_date", "_d_date")
-    j = (fact.join(c, fact.customer_id == c._c_id, "left")
-             .join(p, fact.product_id == p._p_id, "left")
-             .join(F.broadcast(d), fact.order_date == d._d_date, "left"))
+    j = (fact.join(c, F.col("customer_id") == F.col("_c_id"), "left")
+             .join(p, F.col("product_id") == F.col("_p_id"), "left")
+             .join(d, F.col("order_date") == F.col("_d_date"), "left"))
     return j.select(*FACT_COLUMNS, "customer_name", "market_segment", "nation_id",
                     "product_name", "manufacturer", "product_type", "product_size",
                     "retail_price", "year", "quarter", "month", "month_name", "day",
