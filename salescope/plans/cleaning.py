@@ -39,19 +39,26 @@ def dedup_lines(lineitems: DataFrame) -> DataFrame:
 
 
 # Line validation rules, checked in order; a line takes the first it fails.
-LINE_RULES: list[tuple[str, Column]] = [
-    ("missing product", F.col("l_partkey").isNull()),
-    ("missing quantity", F.col("l_quantity").isNull()),
-    ("non-positive quantity", F.col("l_quantity") <= 0),
-    ("missing price", F.col("l_extendedprice").isNull()),
-    ("non-positive price", F.col("l_extendedprice") <= 0),
-    ("missing discount", F.col("l_discount").isNull()),
-    ("discount out of range", (F.col("l_discount") < 0) | (F.col("l_discount") > 1)),
-]
+LINE_RULE_NAMES = ("missing product", "missing quantity", "non-positive quantity", "missing price",
+                   "non-positive price", "missing discount", "discount out of range")
+
+
+def line_rules() -> list[tuple[str, Column]]:
+    """(rule name, failure condition) pairs, in checking order."""
+    failures = [
+        F.col("l_partkey").isNull(),
+        F.col("l_quantity").isNull(),
+        F.col("l_quantity") <= 0,
+        F.col("l_extendedprice").isNull(),
+        F.col("l_extendedprice") <= 0,
+        F.col("l_discount").isNull(),
+        (F.col("l_discount") < 0) | (F.col("l_discount") > 1),
+    ]
+    return list(zip(LINE_RULE_NAMES, failures))
 
 
 def first_failed_rule(rules=None) -> Column:
-    rules = LINE_RULES if rules is None else rules
+    rules = line_rules() if rules is None else rules
     expr = None
     for label, failed in rules:
         expr = F.when(failed, label) if expr is None else expr.when(failed, label)
