@@ -25,7 +25,7 @@ def _ratio_sql(num: str, den: str) -> str:
     d = f"CAST(round(({den}) * 100) AS HUGEINT)"
     return (f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
             f"ELSE CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * 100 + abs({d})) // (2 * abs({d}))) "
-            f"AS DECIMAL(38,0)) / 100 END)")
+            f"AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) END)")
 
 
 def expand(text: str) -> str:

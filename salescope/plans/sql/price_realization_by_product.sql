@@ -8,5 +8,5 @@ SELECT product_id, units, net_total, list_price,
        CASE WHEN units * list_price IS NULL OR units * list_price = 0 THEN NULL
             ELSE CAST(sign(net_total) * sign(units * list_price) *
                  ((2 * abs(CAST(round(net_total * 100) AS HUGEINT)) * 100 * 100 * 100 + abs(CAST(round(units * list_price * 10000) AS HUGEINT)))
-                  // (2 * abs(CAST(round(units * list_price * 10000) AS HUGEINT)))) AS DECIMAL(38,0)) / 100 END AS realization_pct
+                  // (2 * abs(CAST(round(units * list_price * 10000) AS HUGEINT)))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) END AS realization_pct
 FROM j
