@@ -56,3 +56,22 @@ def parse_date(c, formats=DATE_FORMATS) -> Column:
         shape = shapes.get(fmt)
         attempts.append(F.when(t.rlike(shape), parsed) if shape else parsed)
     return F.coalesce(*attempts)
+
+
+def coerce_types(df, schema: T.StructType):
+    """Convert each column named in ``schema`` to its type: text is trimmed
+    first, and a value that cannot be converted becomes null. Columns not in
+    ``schema`` are kept unchanged."""
+    targets = {f.name: f.dataType for f in schema.fields}
+    out = []
+    for c in df.columns:
+        if c not in targets:
+            out.append(F.col(c))
+            continue
+        source = df.schema[c].dataType
+        value = F.trim(F.col(c)) if isinstance(source, T.StringType) else F.col(c)
+        if isinstance(targets[c], T.DateType) and isinstance(source, T.StringType):
+            out.append(parse_date(c).alias(c))
+        else:
+            out.append(value.try_cast(targets[c]).alias(c))
+    return df.select(*out)

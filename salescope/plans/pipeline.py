@@ -127,6 +127,27 @@ def publish(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(rows, "relation_name string, row_count bigint")
 
 
+def session_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the seven reporting relations as session views over the
+    stored raw and staging tables (always current, replaced on each call);
+    returns the view names. Useful for interactive work in one session;
+    other sessions read the published tables."""
+    orders, lines = wh.table("raw", "orders"), wh.table("raw", "lineitem")
+    sales = wh.table("staging", "sales_enriched")
+    views = {
+        "fact_sales": fact_sales(orders, lines),
+        "dim_customer": dim_customer(wh.table("raw", "customer")),
+        "dim_product": dim_product(wh.table("raw", "part")),
+        "dim_date": dim_date(orders),
+        "vw_revenue_monthly": revenue_monthly(sales),
+        "vw_product_performance": product_performance(sales),
+        "vw_customer_kpi": customer_kpis(sales),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return [f"{prefix}{n}" for n in views]
+
+
 def replace_table(wh: Warehouse, df: DataFrame, layer: str, name: str) -> str:
     """Write ``df`` to a fresh folder, then point the catalog name at it."""
     path = _attempt(wh.location(layer, name))
