@@ -37,18 +37,25 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: list | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> list:
-        """All commit records, oldest first (a small table: one row per batch)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-        except AnalysisException:
-            return []
-        return sorted(log.collect(), key=lambda r: r.version)
+        """All commit records, oldest first (a small table: one row per batch).
+
+        The log is read once per instance and then kept up to date by this
+        instance's own commits (one writer per table).
+        """
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+                self._known = sorted(log.collect(), key=lambda r: r.version)
+            except AnalysisException:
+                self._known = []
+        return list(self._known)
 
     def latest(self):
         c = self.commits()
@@ -71,7 +78,8 @@ class SnapshotTable:
         path = f"{self.root}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
           .write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(version, path, batch, dt.datetime.now().replace(microsecond=0))], COMMIT_SCHEMA)
+        row = (version, path, batch, dt.datetime.now().replace(microsecond=0))
+        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._log)
+        self._known = self.commits() + [record.first()]
         return version
