@@ -1,4 +1,4 @@
-"""Market-basket mining: frequent product sets and pair affinity.
+"""Market baskets: frequent product sets, pair affinity and promotion spillover.
 
 Both use Spark ML's FP-Growth (the parallel FP-growth algorithm), which
 mines itemsets from per-order baskets by conditional pattern trees
@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from salescope.functions.decimals import round_ratio
 from salescope.plans.enrichment import load_sales
 
+MEAN = T.DecimalType(28, 2)
+PCT = T.DecimalType(38, 2)
+
 # Minimum share of orders for a frequent product set, and its floor in orders.
 SET_MIN_SHARE_PER_MILLE = 5
 SET_MIN_ORDERS = 2
@@ -79,6 +84,36 @@ def pair_affinity(sales: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFr
         (F.col("together_orders") * F.lit(m) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
 
 
+def basket_spillover(sales: DataFrame) -> DataFrame:
+    """Per segment: orders with and without a promoted line (discount above 0),
+    and the mean revenue of their unpromoted lines per order, so a promotion's
+    halo on the rest of the basket shows as the ratio of the two means.
+
+    Each order is first reduced to one row (partial aggregation by order), so
+    the per-segment step only sees one row per order.
+    """
+    promoted = F.col("discount_rate") > 0
+    per_order = sales.groupBy("market_segment", "order_id").agg(
+        F.max(F.coalesce(promoted, F.lit(False))).alias("_has_promo"),
+        F.coalesce(F.sum(F.when(~F.coalesce(promoted, F.lit(False)), F.col("net_revenue"))),
+                   F.lit(0)).alias("_plain"))
+    has = F.col("_has_promo")
+    agg = per_order.groupBy("market_segment").agg(
+        F.count(F.when(has, 1)).alias("promoted_orders"),
+        F.count(F.when(~has, 1)).alias("plain_orders"),
+        F.sum(F.when(has, F.col("_plain"))).alias("_sp"),
+        F.sum(F.when(~has, F.col("_plain"))).alias("_sn"))
+    mean_p = round_ratio("_sp", "promoted_orders")
+    mean_n = round_ratio("_sn", "plain_orders")
+    # (sp/np) / (sn/nn) - 1 = (sp*nn - sn*np) / (np*sn), rounded once
+    uplift = round_ratio((F.col("_sp") * F.col("plain_orders") - F.col("_sn") * F.col("promoted_orders"))
+                         * F.lit(100), F.col("promoted_orders") * F.col("_sn"))
+    return agg.select("market_segment", "promoted_orders", "plain_orders",
+                      mean_p.cast(MEAN).alias("plain_revenue_per_promoted_order"),
+                      mean_n.cast(MEAN).alias("plain_revenue_per_plain_order"),
+                      uplift.cast(PCT).alias("halo_pct"))
+
+
 # Jobs over a data location.
 
 def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +121,11 @@ def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
     return frequent_sets(load_sales(spark, root))
 
 
+def promoted_basket_spillover(spark: SparkSession, root: str) -> DataFrame:
+    """Unpromoted revenue per order in orders with and without a promotion."""
+    return basket_spillover(load_sales(spark, root))
+
+
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Co-purchase counts, confidence and lift of product pairs."""
     return pair_affinity(load_sales(spark, root))

@@ -20,11 +20,12 @@ JOB_NAMES = (
     "kpi_segment_breakdown",
     "approx_distinct_buyers_monthly", "approx_order_value_quantiles", "approx_heavy_products",
     "sampled_tier_revenue_estimate",
-    "frequent_product_sets", "product_pair_affinity",
+    "frequent_product_sets", "product_pair_affinity", "promoted_basket_spillover",
     "customer_kmeans_segments", "segment_revenue_trend_fit", "discount_volume_elasticity",
     "monthly_revenue_forecast",
     "customer_cohort_retention", "repeat_purchase_gaps", "customer_rfm_scores",
     "monthly_active_customers", "top_customers_per_segment", "discount_dependency_by_customer",
+    "customer_churn_risk",
     "order_value_percentiles", "product_pareto_share", "manufacturer_market_share",
     "price_realization_by_product", "promotion_volume_by_category",
     "customer_dim_upsert", "customer_dim_history", "order_status_apply",
@@ -36,6 +37,7 @@ JOB_NAMES = (
     "revenue_rollup_cube", "tier_segment_pivot", "rolling_three_month_revenue",
     "year_over_year_growth", "segment_revenue_share", "daily_revenue_calendar",
     "channel_revenue_mix", "order_size_distribution", "revenue_by_nation",
+    "channel_delivery_performance",
     "line_pricing_measures", "fact_sales_view", "dim_customer_view", "dim_product_view",
     "dim_date_view", "star_sales_model", "revenue_monthly_view", "product_performance_view",
     "customer_kpi_view",

@@ -126,6 +126,38 @@ def discount_dependency(sales: DataFrame) -> DataFrame:
                       round_pct("_promoted", "_lines").cast(PCT).alias("promoted_line_pct"))
 
 
+# A buyer is at risk when the days since its last order exceed this many
+# times its mean gap between order days (with at least this many order days).
+CHURN_GAP_MULTIPLE = 3
+CHURN_MIN_ORDER_DAYS = 3
+
+
+def churn_risk(sales: DataFrame, multiple: int = CHURN_GAP_MULTIPLE,
+               min_days: int = CHURN_MIN_ORDER_DAYS) -> DataFrame:
+    """Buyers overdue against their own rhythm: days since the last order day
+    (as of the latest order date in the table) against the mean gap between
+    their order days, with lifetime revenue to rank who to win back first.
+
+    The mean gap telescopes to (last - first) / (days - 1), so no per-buyer
+    window is needed; the overdue test is exact integer arithmetic.
+    """
+    dated = sales.where(F.col("order_date").isNotNull())
+    per = dated.groupBy("customer_id").agg(
+        F.countDistinct("order_date").alias("order_days"),
+        F.min("order_date").alias("_first"), F.max("order_date").alias("last_order"),
+        F.sum("net_revenue").cast(TOTAL).alias("lifetime_revenue"))
+    latest = dated.agg(F.max("order_date")).first()[0]  # a single value
+    span = F.datediff("last_order", "_first")
+    since = F.datediff(F.lit(latest), "last_order")
+    gaps = F.col("order_days") - 1
+    at_risk = (F.col("order_days") >= min_days) & (since * gaps > span * multiple)
+    return per.select(
+        "customer_id", "order_days",
+        F.when(F.col("order_days") > 1, span / gaps).cast("double").alias("mean_gap_days"),
+        since.cast("int").alias("days_since_last"), "last_order", "lifetime_revenue",
+        at_risk.alias("at_risk"))
+
+
 # Jobs over a data location.
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -153,6 +185,11 @@ def top_customers_per_segment(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(load_sales(spark, root))
 
 
+def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers overdue against their usual gap between order days."""
+    return churn_risk(load_sales(spark, root))
+
+
 def discount_dependency_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Discount share of spend and promoted-line share per buyer."""
     return discount_dependency(load_sales(spark, root))

@@ -1,6 +1,6 @@
 """Revenue over time and across dimensions: rollups, pivots, rolling and
 year-over-year windows, shares, a gap-free daily calendar, channel mix,
-order sizes, nations and late-data restatement.
+order sizes, nations, delivery performance and late-data restatement.
 
 Windows here run over per-month (or per-day) aggregates, whose size is set by
 the calendar and the number of segments, not by the line volume.
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from salescope.functions import pricing
 from salescope.functions.decimals import round_pct
+from salescope.plans.cleaning import latest_orders
 from salescope.plans.enrichment import enrich_sales, load_sales
 from salescope.sources.tables import SourceTables
 
@@ -138,6 +139,26 @@ def nation_revenue(sales: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("order_count"))
 
 
+def delivery_performance(lineitems: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per fulfilment channel and order year: lines, mean days from order to
+    shipment and from shipment to receipt, and the share of lines received
+    after their committed date (lines of the latest header of each order)."""
+    heads = latest_orders(orders).select("o_orderkey", "o_orderdate")
+    j = lineitems.join(heads, F.col("l_orderkey") == F.col("o_orderkey"))
+    dated = j.where(F.col("o_orderdate").isNotNull())
+    ship = F.datediff("l_shipdate", "o_orderdate")
+    transit = F.datediff("l_receiptdate", "l_shipdate")
+    late = F.col("l_receiptdate") > F.col("l_commitdate")
+    agg = dated.groupBy(F.year("o_orderdate").alias("order_year"), F.col("l_shipmode").alias("ship_mode")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.avg(ship).alias("mean_days_to_ship"),
+        F.avg(transit).alias("mean_days_in_transit"),
+        F.count(F.when(late, 1)).alias("_late"),
+        F.count(F.when(late.isNotNull(), 1)).alias("_known"))
+    return agg.select("order_year", "ship_mode", "line_count", "mean_days_to_ship", "mean_days_in_transit",
+                      round_pct("_late", "_known").cast(PCT).alias("late_receipt_pct"))
+
+
 # Reporting cutoff of the restatement report.
 RESTATEMENT_CUTOFF = dt.datetime(2025, 1, 1)
 
@@ -209,6 +230,12 @@ def revenue_by_nation(spark: SparkSession, root: str) -> DataFrame:
     return nation_revenue(load_sales(spark, root))
 
 
+def channel_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Lead times and late receipts per fulfilment channel and year."""
+    t = SourceTables(spark, root)
+    return delivery_performance(t.lineitems, t.orders)
+
+
 def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue changed by rows loaded after the reporting cutoff."""
     t = SourceTables(spark, root)
