@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from salescope.functions.decimals import round_ratio
 from salescope.plans.enrichment import load_sales
+from salescope.session import checkpointed
 
 MEAN = T.DecimalType(28, 2)
 PCT = T.DecimalType(38, 2)
@@ -28,7 +29,11 @@ PAIR_MIN_ORDERS = 3
 
 
 def baskets(sales: DataFrame) -> DataFrame:
-    """One row per order: the distinct product ids bought in it."""
+    """One row per order: the distinct product ids bought in it.
+
+    Callers checkpoint the baskets (reliably, to the shared checkpoint folder)
+    before mining, so counting and mining read the same stored baskets.
+    """
     return sales.where(F.col("product_id").isNotNull()) \
                 .select("order_id", "product_id").distinct() \
                 .groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
@@ -46,11 +51,10 @@ def _mine(b: DataFrame, n_orders: int, min_count: int) -> DataFrame:
 def frequent_sets(sales: DataFrame, share_per_mille: int = SET_MIN_SHARE_PER_MILLE,
                   floor: int = SET_MIN_ORDERS) -> DataFrame:
     """All sets of two or more products held by at least the minimum share of orders."""
-    b = baskets(sales).cache()
+    b = checkpointed(baskets(sales))
     m = b.count()
     schema = "product_ids array<bigint>, set_size int, order_count bigint"
     if m == 0:
-        b.unpersist()
         return sales.sparkSession.createDataFrame([], schema)
     min_count = max(floor, -(-share_per_mille * m // 1000))
     sets = _mine(b, m, min_count).where(F.size("items") >= 2)
@@ -63,7 +67,7 @@ def frequent_sets(sales: DataFrame, share_per_mille: int = SET_MIN_SHARE_PER_MIL
 def pair_affinity(sales: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with
     each product's order count, confidence a -> b and lift."""
-    b = baskets(sales).cache()
+    b = checkpointed(baskets(sales))
     m = b.count()
     schema = ("product_a bigint, product_b bigint, together_orders bigint, orders_a bigint, "
               "orders_b bigint, confidence_a_b double, lift double")

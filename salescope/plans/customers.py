@@ -16,6 +16,7 @@ from salescope.functions.calendar import months_between_starts
 from salescope.functions.decimals import round_pct
 from salescope.operators.ranking import with_tile
 from salescope.plans.enrichment import load_sales
+from salescope.session import checkpointed
 
 TOTAL = T.DecimalType(28, 2)
 PCT = T.DecimalType(38, 2)
@@ -70,7 +71,9 @@ def rfm_scores(sales: DataFrame, groups: int = 5) -> DataFrame:
         F.max("order_date").alias("_last"),
         F.countDistinct("order_id").alias("frequency"),
         F.sum("net_revenue").cast(TOTAL).alias("monetary"))
-    latest = dated.agg(F.max("order_date")).first()[0]  # a single value
+    per = checkpointed(per)
+    # the table's latest order date, from the stored per-buyer rows (one value)
+    latest = per.agg(F.max("_last")).first()[0]
     per = per.withColumn("recency_days", F.datediff(F.lit(latest), "_last").cast("int"))
     cid = F.col("customer_id").asc_nulls_last()
     per = with_tile(per, [F.col("recency_days").asc_nulls_last(), cid], groups, "_r")
@@ -146,7 +149,8 @@ def churn_risk(sales: DataFrame, multiple: int = CHURN_GAP_MULTIPLE,
         F.countDistinct("order_date").alias("order_days"),
         F.min("order_date").alias("_first"), F.max("order_date").alias("last_order"),
         F.sum("net_revenue").cast(TOTAL).alias("lifetime_revenue"))
-    latest = dated.agg(F.max("order_date")).first()[0]  # a single value
+    per = checkpointed(per)
+    latest = per.agg(F.max("last_order")).first()[0]  # one value, from the per-buyer rows
     span = F.datediff("last_order", "_first")
     since = F.datediff(F.lit(latest), "last_order")
     gaps = F.col("order_days") - 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.plans.enrichment import load_sales
+from salescope.session import checkpointed
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -30,10 +31,12 @@ def heavy_products(sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
     Line counts per product are a partial (map-side) aggregation, so the hot
     product is pre-counted in every task; the counts are exact, which is
-    within any error bound. Only the total N reaches the driver.
+    within any error bound. The counts are checkpointed once, and the total N
+    (the only value that reaches the driver) is summed from them.
     """
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    n = sales.count()
+    counts = checkpointed(counts)
+    n = counts.agg(F.sum("est_lines")).first()[0] or 0
     if n == 0:
         return counts.where(F.lit(False)).withColumn("est_share_pct", F.lit(None).cast("double"))
     return counts.where(F.col("est_lines") >= F.lit(share * n)).select(

@@ -7,6 +7,11 @@ order's lines are kept as stored. An order whose latest header is pending
 (or has no status) rebuilds to no lines, which removes it. Rebuilding from
 the landed rows makes a rerun of a batch produce the same table, and the
 commit log lets a stopped run resume after its last committed batch.
+
+The stored table is partitioned by order month, and a batch rewrites only
+the months that hold a touched order before or after the batch (most loads
+touch recent months; late rows add a few older ones). Finding those months
+reads two columns of the stored table; every other month's files are reused.
 """
 
 from __future__ import annotations
@@ -16,14 +21,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators.snapshots import SnapshotTable
+from salescope.operators.snapshots import SnapshotTable, part_key
 from salescope.plans.changes import in_window
 from salescope.plans.cleaning import dedup_lines, latest_orders
 from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales
-from salescope.session import run_dir
+from salescope.session import checkpointed, run_dir
 from salescope.sources.tables import SourceTables
 
 MERGED_COLUMNS = ["order_id", "line_number", *SALES_COLUMNS[1:]]
+# Partition column of the stored table.
+MERGE_LAYOUT = "order_month"
 
 
 def current_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
@@ -42,21 +49,50 @@ def load_ends(orders: DataFrame, lineitems: DataFrame) -> list[dt.datetime]:
     return [dt.datetime(y + 1, 1, 1) for y in ys]
 
 
-def merge_load(stored: DataFrame, orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
-               products: DataFrame, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
-    """The stored table after the load window [start, end)."""
+def touched_orders(orders: DataFrame, lineitems: DataFrame, start: dt.datetime | None,
+                   end: dt.datetime) -> DataFrame:
+    """Order keys with a header or line loaded in [start, end)."""
     new_headers = orders.where(in_window("o_loaded_at", start, end)).select(F.col("o_orderkey").alias("k"))
     new_lines = lineitems.where(in_window("l_loaded_at", start, end)).select(F.col("l_orderkey").alias("k"))
-    touched = new_headers.union(new_lines).where(F.col("k").isNotNull()).distinct()
+    return new_headers.union(new_lines).where(F.col("k").isNotNull()).distinct()
+
+
+def rebuild_orders(touched: DataFrame, orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
+                   products: DataFrame, end: dt.datetime) -> DataFrame:
+    """Enriched lines of the touched orders from everything loaded before ``end``."""
     seen_o = orders.where(in_window("o_loaded_at", None, end)) \
                    .join(touched, F.col("o_orderkey") == F.col("k"), "left_semi")
     seen_l = lineitems.where(in_window("l_loaded_at", None, end)) \
                       .join(touched, F.col("l_orderkey") == F.col("k"), "left_semi")
-    rebuilt = current_sales(seen_o, seen_l, customers, products)
+    return current_sales(seen_o, seen_l, customers, products)
+
+
+def merge_load(stored: DataFrame, orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
+               products: DataFrame, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
+    """The whole stored table after the load window [start, end)."""
+    touched = touched_orders(orders, lineitems, start, end)
+    rebuilt = rebuild_orders(touched, orders, lineitems, customers, products, end)
     kept = stored.join(touched, F.col("order_id") == F.col("k"), "left_anti")
     return kept.unionByName(rebuilt)
 
 
+def merge_load_into(table: SnapshotTable, tables: SourceTables, start: dt.datetime | None,
+                    end: dt.datetime, batch_id: str) -> int:
+    """Merge one load window into the month-partitioned stored table,
+    rewriting only the months that hold a touched order."""
+    touched = checkpointed(touched_orders(tables.orders, tables.lineitems, start, end))
+    rebuilt = checkpointed(rebuild_orders(touched, tables.orders, tables.lineitems, tables.customers,
+                                          tables.products, end))
+    stored = table.read()
+    before = stored.select("order_id", MERGE_LAYOUT) \
+                   .join(touched, F.col("order_id") == F.col("k"), "left_semi")
+    months = before.select(part_key(MERGE_LAYOUT).alias("p")) \
+                   .union(rebuilt.select(part_key(MERGE_LAYOUT).alias("p"))).distinct()
+    keys = [r.p for r in months.collect()]  # one per calendar month at most
+    kept = table.read_partitions(keys).join(touched, F.col("order_id") == F.col("k"), "left_anti")
+    return table.commit_partitions(kept.unionByName(rebuilt), batch_id, keys)
+
+
 def run_incremental(tables: SourceTables, table: SnapshotTable) -> DataFrame:
     """Merge every load window not yet committed, oldest first."""
     done = set(table.batches())
@@ -65,9 +101,7 @@ def run_incremental(tables: SourceTables, table: SnapshotTable) -> DataFrame:
     for end in load_ends(orders, lines):
         batch_id = f"loaded<{end.isoformat()}"
         if batch_id not in done:
-            merged = merge_load(table.read(), orders, lines, tables.customers, tables.products,
-                                start, end)
-            table.commit(merged, batch_id)
+            merge_load_into(table, tables, start, end, batch_id)
         start = end
     return table.read()
 
@@ -76,5 +110,6 @@ def incremental_sales_merge(spark: SparkSession, root: str) -> DataFrame:
     """The enriched sales table maintained by load-batch merges."""
     tables = SourceTables(spark, root)
     schema = current_sales(tables.orders, tables.lineitems, tables.customers, tables.products).schema
-    table = SnapshotTable(spark, run_dir(spark, "incremental_sales_merge"), schema)
+    table = SnapshotTable(spark, run_dir(spark, "incremental_sales_merge"), schema,
+                          partition_by=MERGE_LAYOUT)
     return run_incremental(tables, table)

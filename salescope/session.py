@@ -7,7 +7,6 @@ Library code never depends on static session settings: it only reads
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,10 +65,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back (eagerly).
+
+    Cuts lineage reliably: a lost executor re-reads the checkpoint files
+    instead of recomputing (and possibly re-ordering) upstream stages.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -97,18 +97,37 @@ def test_incremental_merge_equals_full_build_on_dirty_tables(spark, scratch):
     tables = SourceTables(spark, root)
     schema = incremental.current_sales(tables.orders, tables.lineitems, tables.customers,
                                        tables.products).schema
-    table = SnapshotTable(spark, f"{scratch}/inc", schema)
+    table = SnapshotTable(spark, f"{scratch}/inc", schema, partition_by=incremental.MERGE_LAYOUT)
     merged = incremental.run_incremental(tables, table)
     # a rerun over the same table commits nothing and changes nothing
     commits = len(table.commits())
-    incremental.run_incremental(tables, SnapshotTable(spark, f"{scratch}/inc", schema))
+    incremental.run_incremental(tables, SnapshotTable(spark, f"{scratch}/inc", schema,
+                                                      partition_by=incremental.MERGE_LAYOUT))
     assert len(table.commits()) == commits
+    # later batches reuse folders of untouched months from earlier versions
+    folders = {p.rsplit("/", 1)[0] for p in table.manifest().values()}
+    assert len(folders) > 1
     rows = duck_for(root).execute(plan_sql.load("incremental_sales_merge")).fetchall()
     assert_same(merged, rows)
     keys = merged.groupBy("order_id", "line_number").count().where("count > 1").count()
     assert keys == 0
 
 
+def test_partitioned_snapshot_replaces_only_given_parts(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("m", T.IntegerType())])
+    table = SnapshotTable(spark, f"{scratch}/p", schema, partition_by="m")
+    table.commit(spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, None)], schema), "a")
+    first = table.manifest()
+    table.commit_partitions(spark.createDataFrame([(5, 2)], schema), "b", ["2", "3"])
+    second = table.manifest()
+    assert second["1"] == first["1"] and second["null"] == first["null"] and second["2"] != first["2"]
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted([(1, 1), (2, 1), (5, 2), (4, None)],
+                                                                      key=lambda r: r)
+    table.commit_partitions(spark.createDataFrame([], schema), "c", ["1"])
+    assert "1" not in table.manifest() and table.read().count() == 2
+
+
 def test_latest_per_key_is_idempotent(spark):
     orders = SourceTables(spark, data_dir("odd")).orders
     once = cleaning.latest_orders(orders)
