@@ -32,7 +32,7 @@ def heavy_products(sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     Line counts per product are a partial (map-side) aggregation, so the hot
     product is pre-counted in every task; the counts are exact, which is
     within any error bound. The counts are checkpointed once, and the total N
-    (the only value that reaches the driver) is summed from them.
+    (the only value that reaches the Spark driver) is summed from them.
     """
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
     counts = checkpointed(counts)

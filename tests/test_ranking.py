@@ -12,7 +12,7 @@ from salescope.operators.ranking import (tile_of, with_group_position, with_next
 
 
 def _ntile(n, k):
-    """Reference ntile numbering of positions 0..n-1."""
+    """Brute-force ntile numbering of positions 0..n-1."""
     q, r = divmod(n, k)
     out = []
     for t in range(k):
