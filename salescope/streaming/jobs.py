@@ -253,14 +253,18 @@ def weekly_tier_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame,
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
     heads = non_pending(latest_orders(orders)).select("o_orderkey", "o_orderdate")
+    # midnight UTC of the order date as an instant: zone-free, unlike a cast
     priced = lines.join(heads, F.col("l_orderkey") == F.col("o_orderkey")) \
-        .withColumn("event_time", F.col("o_orderdate").cast("timestamp")) \
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date("o_orderdate") * 86400)) \
         .withColumn("net_revenue", pricing.net_revenue("l_extendedprice", "l_discount")) \
         .withColumn("promotion_tier", pricing.promotion_tier("l_discount"))
     agg = priced.withWatermark("event_time", lateness) \
         .groupBy(F.window("event_time", WEEK, WEEK, WEEK_START_OFFSET).alias("w"), "promotion_tier") \
         .agg(F.sum("net_revenue").cast(TOTAL).alias("net_revenue"), F.count(F.lit(1)).alias("line_count"))
-    out = agg.select(F.to_date("w.start").alias("week_start"), F.to_date("w.end").alias("week_end"),
+    def day_of(ts):
+        return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+    out = agg.select(day_of(F.col("w.start")).alias("week_start"), day_of(F.col("w.end")).alias("week_end"),
                      "promotion_tier", "net_revenue", "line_count")
     sink = f"{work}/weeks"
     run_available(out.writeStream.outputMode("append").format("parquet").option("path", sink),
