@@ -228,3 +228,35 @@ def test_session_views_query_by_name(spark):
     names = pipeline.session_views(wh, prefix="t_")
     assert len(names) == 7
     assert spark.table("t_vw_customer_kpi").count() == spark.table("t_vw_customer_kpi").count() > 0
+
+
+def test_landing_refuses_to_replace_and_staging_replaces(spark):
+    import pytest
+    from salescope.plans.enrichment import enrich_sales as build
+    from salescope.sources.warehouse import Warehouse
+    wh = Warehouse.fresh(spark, "rerun")
+    t = SourceTables(spark, data_dir("sf0.001"))
+    report = pipeline.land_sources(t, wh).collect()
+    assert [r.validation_status for r in report] == ["MATCH - OK"] * 4
+    assert [r.table_name for r in report] == ["CUSTOMER", "LINEITEM", "ORDERS", "PART"]
+    with pytest.raises(FileExistsError):
+        pipeline.land_sources(t, wh)
+    sales = build(wh.table("raw", "orders"), wh.table("raw", "lineitem"), wh.table("raw", "customer"),
+                  wh.table("raw", "part"))
+    first = pipeline.store_staging(sales, wh).count()
+    second = pipeline.store_staging(sales, wh).count()
+    assert first == second == sales.count()
+
+
+def test_refresh_resumes_without_doubling(spark):
+    from salescope.sources.warehouse import Warehouse
+    wh = Warehouse.fresh(spark, "resume")
+    root = data_dir("sf0.001")
+    pipeline.Refresh(spark, root, wh).run(stop_after="land")
+    partial = {r.relation_name for r in pipeline.Refresh(spark, root, wh).outputs().collect()}
+    assert partial == {"raw.orders", "raw.lineitem", "raw.customer", "raw.part"}
+    out = {r.relation_name: r.row_count for r in pipeline.Refresh(spark, root, wh).run().collect()}
+    assert len(out) == 14
+    assert out["raw.orders"] == SourceTables(spark, root).orders.count()
+    again = {r.relation_name: r.row_count for r in pipeline.Refresh(spark, root, wh).run().collect()}
+    assert again == out
