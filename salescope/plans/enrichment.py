@@ -102,16 +102,23 @@ def load_sales(spark: SparkSession, root: str) -> DataFrame:
 STAGING_LAYOUT = ("order_year", "market_segment")
 
 
+def layout_writer(sales: DataFrame, layout: tuple[str, ...] = STAGING_LAYOUT):
+    """A writer that lays the table out by ``layout`` (one folder per value).
+
+    Rows are rebalanced on the layout keys first, so each folder is written
+    by few tasks (no small-file explosion); adaptive execution splits a
+    folder that holds a large share of rows over several tasks.
+    """
+    return sales.hint("rebalance", *layout).write.partitionBy(*layout)
+
+
 def store_sales(sales: DataFrame, path: str, layout: tuple[str, ...] = STAGING_LAYOUT) -> None:
     """Store the enriched table at ``path``, replacing an earlier copy.
 
-    Rows are rebalanced on the layout keys so each output folder is written by
-    few tasks (no small-file explosion); adaptive execution splits a folder
-    that holds a large share of rows over several tasks. Plain Parquet
-    overwrite is not atomic; never overwrite a path that the same plan reads.
+    Plain Parquet overwrite is not atomic; never overwrite a path that the
+    same plan reads.
     """
-    (sales.hint("rebalance", *layout)
-          .write.mode("overwrite").partitionBy(*layout).parquet(path))
+    layout_writer(sales, layout).mode("overwrite").parquet(path)
 
 
 def read_stored_sales(spark: SparkSession, path: str, schema=None) -> DataFrame:

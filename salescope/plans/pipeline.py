@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.plans.enrichment import SALES_COLUMNS, STAGING_LAYOUT, enrich_sales
+from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales, layout_writer
 from salescope.plans.quality import quality_report
 from salescope.plans.reporting import customer_kpis, product_performance, revenue_monthly
 from salescope.plans.star import dim_customer, dim_date, dim_product, fact_sales
@@ -86,15 +86,13 @@ def land_sources(tables: SourceTables, wh: Warehouse) -> DataFrame:
 def store_staging(sales: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the enriched table as the staging table, replacing any earlier copy.
 
-    Laid out by year and segment so filters on them skip folders; rows are
-    rebalanced first so a large segment is written by several tasks.
+    Laid out by year and segment so filters on them skip folders.
     """
     wh.create_layers(("staging",))
     name = wh.qualified("staging", "sales_enriched")
     path = _attempt(wh.location("staging", "sales_enriched"))
     wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (sales.hint("rebalance", *STAGING_LAYOUT).write.mode("errorifexists")
-          .partitionBy(*STAGING_LAYOUT).option("path", path).format("parquet").saveAsTable(name))
+    layout_writer(sales).mode("errorifexists").option("path", path).format("parquet").saveAsTable(name)
     return wh.table("staging", "sales_enriched").select(*SALES_COLUMNS)
 
 

@@ -260,3 +260,16 @@ def test_refresh_resumes_without_doubling(spark):
     assert out["raw.orders"] == SourceTables(spark, root).orders.count()
     again = {r.relation_name: r.row_count for r in pipeline.Refresh(spark, root, wh).run().collect()}
     assert again == out
+
+
+def test_stored_sales_round_trip_with_layout(spark, scratch):
+    from salescope.plans.enrichment import load_sales, read_stored_sales, store_sales
+    sales = load_sales(spark, data_dir("odd"))
+    path = f"{scratch}/staging"
+    store_sales(sales, path)
+    store_sales(sales, path)  # replaces the earlier copy
+    back = read_stored_sales(spark, path, sales.schema)
+    assert back.columns == sales.columns
+    assert_same(back, [tuple(r) for r in sales.collect()])
+    plan = back.where(F.col("market_segment") == "BUILDING")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "market_segment" in plan
