@@ -160,3 +160,20 @@ def test_rfm_scores_groups(spark):
     assert [out[i].m_score for i in range(10)] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
     assert [out[i].r_score for i in range(10)] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
     assert out[9].recency_days == 0
+
+
+def test_order_counts_once_in_every_tier(spark):
+    rows = [{"order_id": 1, "promotion_tier": "Low Discount", "net_revenue": D("10.00")},
+            {"order_id": 1, "promotion_tier": "High Discount", "net_revenue": D("20.00")}]
+    out = {r.promotion_tier: r.total_orders for r in analyses.tier_effectiveness(_sales(spark, rows, None)).collect()}
+    assert out == {"Low Discount": 1, "High Discount": 1}
+
+
+def test_ranking_merges_ids_that_performance_keeps_apart(spark):
+    rows = [{"order_id": i, "product_id": i, "product_name": "same", "manufacturer": "m", "product_type": "t",
+             "promotion_tier": "No Promotion", "net_revenue": D("5.00"), "quantity": D(1),
+             "discount_rate": D("0")} for i in (1, 2)]
+    s = _sales(spark, rows, None)
+    ranked = analyses.product_ranking(s).collect()
+    assert len(ranked) == 1 and ranked[0].total_revenue == D("10.00") and ranked[0].order_count == 2
+    assert reporting.product_performance(s).count() == 2
