@@ -1,0 +1,70 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+With adaptive execution's skew-join handling on (the Spark default), a
+sort-merge join splits an oversized shuffle partition at run time and nothing
+more is needed. When it is off, ``split_hot_join`` splits hot keys
+explicitly: keys holding at least ``hot_share`` of the fact side's rows are
+found from one aggregation over the key column (at most ``1 / hot_share``
+keys, so the list is bounded), their dimension rows (one per key, since the
+dimension key is unique) are broadcast, and only the remaining keys go
+through the shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salescope.session import checkpointed
+
+# Keys with at least this share of the fact rows are joined by broadcast.
+HOT_SHARE = 0.001
+# Share of the key column sampled to find hot keys, and the sample's seed.
+HOT_SAMPLE = 0.01
+HOT_SEED = 7
+
+
+def adaptive_skew_join_on(spark: SparkSession) -> bool:
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
+def hot_keys(keys: DataFrame, key: str, hot_share: float = HOT_SHARE,
+             sample: float = HOT_SAMPLE) -> list:
+    """Values of ``key`` holding at least ``hot_share`` of the rows of ``keys``.
+
+    Counted on a ``sample`` of the key column (1.0 counts every row). Which
+    keys are called hot only decides how the join is balanced, never which
+    rows it returns, so a sample is enough. At most ``1 / hot_share`` values
+    can qualify, so collecting them is bounded.
+    """
+    part = keys.where(F.col(key).isNotNull())
+    if sample < 1.0:
+        part = part.sample(withReplacement=False, fraction=sample, seed=HOT_SEED)
+    counts = checkpointed(part.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("_n") >= F.lit(hot_share * total)).select(key).collect()]
+
+
+def split_hot_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
+                   hot: list | None = None, hot_share: float = HOT_SHARE) -> DataFrame:
+    """``fact.join(dim, fact_key == dim_key, how)`` with hot keys split out.
+
+    ``dim_key`` must be unique in ``dim``. ``hot`` may be given (for example
+    computed from a raw table whose key distribution the fact side shares);
+    otherwise it is computed from ``fact``. Supports inner and left joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("split_hot_join supports inner and left joins")
+    hot = hot_keys(fact.select(fact_key), fact_key, hot_share) if hot is None else hot
+    cond = F.col(fact_key) == F.col(dim_key)
+    if not hot:
+        return fact.join(dim, cond, how)
+    is_hot = F.col(fact_key).isin(hot)
+    hot_dim = dim.where(F.col(dim_key).isin(hot))  # one row per hot key: bounded
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), cond, how)
+    cold_part = fact.where(~is_hot | F.col(fact_key).isNull()).join(dim.where(~F.col(dim_key).isin(hot)), cond, how)
+    return hot_part.unionByName(cold_part)

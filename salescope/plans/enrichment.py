@@ -8,7 +8,8 @@ product key) instead of three times. No side is forced into a broadcast:
 buyers and products grow with the data, so adaptive execution picks a
 broadcast only when the runtime size allows it, and splits skewed join
 partitions (one product carries about a tenth of all lines; one buyer about
-6% of orders) when it does not.
+6% of orders) when it does not. With adaptive skew handling switched off, the
+hot buyers and products are split out explicitly (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions import calendar, pricing
+from salescope.operators.skew import adaptive_skew_join_on, hot_keys, split_hot_join
 from salescope.sources.tables import SourceTables
 
 SALES_COLUMNS = [
@@ -54,9 +56,18 @@ def enrich_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
 
     # Column names are unique across the four sides, so conditions use names
     # (safe when an input is itself derived from another input).
-    joined = (o.join(c, F.col("o_custkey") == F.col("c_custkey"), "inner")
-               .join(li, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
-               .join(p, F.col("l_partkey") == F.col("p_partkey"), "inner"))
+    if adaptive_skew_join_on(orders.sparkSession):
+        joined = (o.join(c, F.col("o_custkey") == F.col("c_custkey"), "inner")
+                   .join(li, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
+                   .join(p, F.col("l_partkey") == F.col("p_partkey"), "inner"))
+    else:
+        # Without run-time skew handling, split the hot buyers and products
+        # out explicitly (hot keys found on a sample of the raw key columns).
+        hot_buyers = hot_keys(orders.select("o_custkey"), "o_custkey")
+        hot_products = hot_keys(lineitems.select("l_partkey"), "l_partkey")
+        oc = split_hot_join(o, c, "o_custkey", "c_custkey", hot=hot_buyers)
+        ocl = oc.join(li, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
+        joined = split_hot_join(ocl, p, "l_partkey", "p_partkey", hot=hot_products)
 
     d = F.col("o_orderdate")
     return joined.select(
