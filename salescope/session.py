@@ -34,6 +34,44 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     return spark
 
 
+# Settings for large clusters, applied when building a session (they are
+# read at session start or per query; salescope never changes a session it
+# did not build). Shuffle partitions start high and adaptive execution
+# coalesces them to about the advisory size; skewed join partitions above
+# the threshold are split; streaming state lives in RocksDB, off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app_name: str = "salescope", checkpoint_dir: str | None = None,
+                    settings: dict | None = None) -> SparkSession:
+    """Build a session for a cluster with ``CLUSTER_SETTINGS`` (plus ``settings``).
+
+    ``checkpoint_dir`` must be a shared folder; it is used only when the
+    cluster does not already name one in ``spark.checkpoint.dir``.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        if checkpoint_dir is None:
+            raise RuntimeError("name a shared checkpoint folder (spark.checkpoint.dir)")
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
