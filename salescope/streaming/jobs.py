@@ -248,6 +248,10 @@ def weekly_tier_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame,
     once the watermark (latest order date seen minus ``lateness``) passes its
     end; lines for a closed week are dropped.
 
+    The watermark advances between micro-batches: a week is written in the
+    batch after the watermark passes its end, and lines older than the
+    watermark are dropped from the batch after that on.
+
     Lines take their order date from the latest header of their order
     (non-pending only); only closed weeks are written, in append mode.
     """

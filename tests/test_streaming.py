@@ -69,3 +69,84 @@ def test_upload_stream_equals_batch(spark, scratch):
     batch_orders, batch_q = cleaning.ingest_uploads(t.upload_rows)
     assert_same(orders, [tuple(r) for r in batch_orders.collect()])
     assert_same(quarantine, [tuple(r) for r in batch_q.collect()])
+
+
+def test_dedup_sink_and_late_monitor_equal_batch(spark, scratch):
+    t = SourceTables(spark, data_dir("odd"))
+    lines_in = os.path.join(scratch, "lines")
+    _arrive(t.lineitems, "l_loaded_at", lines_in)
+    sink = jobs.line_dedup_sink(spark, lines_in, os.path.join(scratch, "d"), files_per_batch=1)
+    again = jobs.line_dedup_sink(spark, lines_in, os.path.join(scratch, "d"), files_per_batch=1)
+    expected = [tuple(r) for r in cleaning.dedup_lines(t.lineitems).collect()]
+    assert_same(sink, expected)
+    assert_same(again, expected)
+    heads_in = os.path.join(scratch, "heads")
+    _arrive(t.orders, "o_loaded_at", heads_in)
+    monitor = jobs.late_header_monitor(spark, heads_in, os.path.join(scratch, "m"), files_per_batch=1)
+    pdf = t.orders.toPandas()
+    pdf["load_day"] = pdf["o_loaded_at"].dt.date
+    lag = (pdf["o_loaded_at"].dt.normalize() - pdf["o_orderdate"].astype("datetime64[ns]")).dt.days
+    pdf["lag"] = lag.where(pdf["o_orderdate"].notna())
+    expect = []
+    for day, g in pdf.groupby("load_day"):
+        m = g["lag"].max()
+        expect.append((day, len(g), int((g["lag"] > 7).sum()), None if m != m else int(m)))
+    assert_same(monitor, expect)
+
+
+def _write_lines(spark, rows, landing):
+    from decimal import Decimal
+    from salescope.sources import schemas
+    data = [(order, 1, 1, n, Decimal("1"), Decimal(price), Decimal("0.00"), Decimal("0"), None, None, None, None,
+             None, None, None, None, None) for order, n, price in rows]
+    spark.createDataFrame(data, schemas.RAW_LINEITEMS).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_weekly_windows_drop_lines_after_their_week_closed(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+    from salescope.sources import schemas
+    # orders 1-3 in consecutive weeks of 2024 (Mondays 1, 8 and 15 January), 4 much later
+    days = {1: dt.date(2024, 1, 2), 2: dt.date(2024, 1, 9), 3: dt.date(2024, 1, 16), 4: dt.date(2024, 3, 5)}
+    orders = spark.createDataFrame(
+        [(k, 1, "F", Decimal("1.00"), d, None, None, 0, None, "f", dt.datetime(2024, 4, 1)) for k, d in days.items()],
+        schemas.RAW_ORDERS)
+    landing = os.path.join(scratch, "lines")
+    _write_lines(spark, [(1, 1, "10.00"), (2, 1, "20.00")], landing)   # batch 1
+    _write_lines(spark, [(4, 1, "40.00")], landing)                    # batch 2 moves the clock to March
+    _write_lines(spark, [(4, 2, "1.00")], landing)                     # batch 3 closes the January weeks
+    _write_lines(spark, [(1, 2, "5.00"), (3, 1, "30.00")], landing)    # batch 4: too late, dropped
+    weeks = {(r.week_start, r.promotion_tier): r for r in
+             jobs.weekly_tier_revenue(spark, landing, orders, os.path.join(scratch, "w"), lateness="14 days",
+                                      files_per_batch=1).collect()}
+    assert weeks[(dt.date(2024, 1, 1), "No Promotion")].net_revenue == Decimal("10.00")
+    assert weeks[(dt.date(2024, 1, 8), "No Promotion")].net_revenue == Decimal("20.00")
+    assert (dt.date(2024, 1, 15), "No Promotion") not in weeks   # its only line came too late
+    assert (dt.date(2024, 3, 4), "No Promotion") not in weeks    # still open when the stream ends
+
+
+def test_closed_months_score_against_earlier_months(spark):
+    import datetime as dt
+    from decimal import Decimal
+    import numpy as np
+    revenues = [100, 110, 90, 105, 300, 100]
+    rows = [(dt.date(2024, i + 1, 1), Decimal(v), 1, dt.date(2024, i + 1, 20), False) for i, v in enumerate(revenues)]
+    months = spark.createDataFrame(rows, jobs.MONTHS)
+    updated, alerts = jobs.close_months(months, lateness_days=31)
+    closed = {r.order_month: r.closed for r in updated.collect()}
+    # the clock is 2024-06-20: months ending at least 31 days earlier are closed
+    assert [closed[dt.date(2024, m, 1)] for m in range(1, 7)] == [True, True, True, True, False, False]
+    got = {r.order_month: r for r in alerts.collect()}
+    assert set(got) == {dt.date(2024, m, 1) for m in range(1, 5)}
+    apr = got[dt.date(2024, 4, 1)]
+    prior = np.array(revenues[:3], float)
+    assert apr.prior_months == 3
+    assert abs(apr.z_score - (105 - prior.mean()) / prior.std(ddof=1)) < 1e-9
+    assert got[dt.date(2024, 1, 1)].z_score is None and got[dt.date(2024, 1, 1)].alert_level == "NORMAL"
+    later = spark.createDataFrame([(dt.date(2024, 5, 1), Decimal(300), 1, dt.date(2024, 7, 10), False)]
+                                  + [(r.order_month, Decimal(v), 1, r.order_month, True)
+                                     for r, v in zip(sorted(got.values(), key=lambda r: r.order_month), revenues)],
+                                  jobs.MONTHS)
+    _, may = jobs.close_months(later, lateness_days=31)
+    row = may.first()
+    assert row.order_month == dt.date(2024, 5, 1) and row.alert_level == "ALERT"
