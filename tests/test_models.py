@@ -142,3 +142,40 @@ def test_sampled_estimate_on_large_built_table(spark):
              .agg(F.sum("net_revenue").alias("s")).collect()}
     for r in estimates.sampled_tier_revenue(lines).collect():
         assert abs(float(r.est_revenue) - exact[r.promotion_tier]) <= 0.1 * exact[r.promotion_tier]
+
+
+def test_approx_quantiles_within_rank_error(spark):
+    from salescope.plans import products
+    sales = load_sales(spark, data_dir("odd"))
+    values = {}
+    for r in products.order_values(sales).collect():
+        values.setdefault(r.market_segment, []).append(r.order_value)
+    out = products.approx_percentiles(sales).collect()
+    assert {r.market_segment for r in out} == set(values)
+    for r in out:
+        v = sorted(values[r.market_segment])
+        n = len(v)
+        assert r.order_count == n
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            got = getattr(r, name)
+            positions = [i + 1 for i, x in enumerate(v) if x == got]
+            assert positions, (name, got)
+            # within 1% of n in rank, or one rank where 1% of n is under one
+            allowed = max(0.01 * n, 1.0)
+            assert min(abs(p - q * n) for p in positions) <= allowed + 1e-9, (name, q, n, positions)
+
+
+def test_preview_rows_come_from_the_source(spark):
+    from collections import Counter
+    from salescope.plans import quality
+    root = data_dir("odd")
+    preview = [tuple(r) for r in quality.source_preview(spark, root).collect()]
+    source = Counter(tuple(r) for r in load_orders(spark, root).collect())
+    assert len(preview) == 10
+    for row, n in Counter(preview).items():
+        assert source[row] >= n
+
+
+def load_orders(spark, root):
+    from salescope.sources.tables import SourceTables
+    return SourceTables(spark, root).orders
