@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.session import shared_dir
+from salescope.session import checkpointed, shared_dir
 
 _PID = "_rank_pid"
 _MID = "_rank_mid"
+# Largest per-group table (one row per group) that is broadcast.
+BROADCAST_GROUPS = 100_000
 
 
 def _num_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -125,6 +127,12 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column],
     renamed = {g: f"_gkey{i}" for i, g in enumerate(group)}
     firsts = pos.groupBy(*[F.col(g).alias(renamed[g]) for g in group]) \
                 .agg(F.min("_gpos").alias("_gfirst"), F.count(F.lit(1)).alias("_gsize"))
+    # One row per group. A join on the group key would send a large group to
+    # one task, so the group table is broadcast when its counted size allows;
+    # beyond that, adaptive execution splits the skewed join partitions.
+    firsts = checkpointed(firsts)
+    if firsts.count() <= BROADCAST_GROUPS:
+        firsts = F.broadcast(firsts)
     cond = [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
     out = pos.join(firsts, cond).drop(*renamed.values())
     out = out.withColumn(name, F.col("_gpos") - F.col("_gfirst") + 1)
