@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salescope.functions import calendar, pricing
 from salescope.operators.dedup import latest_per_key
+from salescope.operators.skew import hot_keys, split_hot_join
 from salescope.operators.snapshots import SnapshotTable
 from salescope.plans.changes import (CUSTOMER_STATE, customer_view, initial_customer_state,
                                      merge_customer_changes)
@@ -50,18 +52,34 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _enrich_stream(lines: DataFrame, orders: DataFrame, customers: DataFrame,
-                   products: DataFrame) -> DataFrame:
+def stream_hot_keys(spark: SparkSession, lines_dir: str, orders: DataFrame) -> tuple[list, list]:
+    """Hot buyers (from the headers) and hot products (from the line files
+    already landed) for splitting the stream's joins; adaptive execution does
+    not run inside micro-batches, so skew is handled explicitly here. Hot
+    keys only steer balance, so an estimate from a sample is enough."""
+    buyers = hot_keys(orders.select("o_custkey"), "o_custkey")
+    try:
+        landed = spark.read.schema(schemas.RAW_LINEITEMS).parquet(lines_dir).select("l_partkey")
+        products = hot_keys(landed, "l_partkey")
+    except AnalysisException:
+        products = []
+    return buyers, products
+
+
+def _enrich_stream(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                   hot: tuple[list, list] = ([], [])) -> DataFrame:
     """Stream-static enrichment under the enriched-sales rules (inner joins,
-    non-pending headers, repeated rows multiply)."""
-    oc = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate") \
-        .join(customers.select("c_custkey", "c_mktsegment", "c_name"),
-              F.col("o_custkey") == F.col("c_custkey"))
+    non-pending headers, repeated rows multiply); hot buyers and products are
+    joined through a broadcast of their (bounded) dimension rows."""
+    hot_buyers, hot_products = hot
+    o = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate")
+    c = customers.select("c_custkey", "c_mktsegment", "c_name")
+    oc = split_hot_join(o, c, "o_custkey", "c_custkey", hot=hot_buyers)
     p = products.select("p_partkey")
-    return (lines.join(oc, F.col("l_orderkey") == F.col("o_orderkey"))
-                 .join(p, F.col("l_partkey") == F.col("p_partkey"))
-                 .withColumn("net_revenue", pricing.net_revenue("l_extendedprice", "l_discount"))
-                 .withColumn("order_month", calendar.month_start("o_orderdate")))
+    lo = lines.join(oc, F.col("l_orderkey") == F.col("o_orderkey"))
+    return (split_hot_join(lo, p, "l_partkey", "p_partkey", hot=hot_products)
+            .withColumn("net_revenue", pricing.net_revenue("l_extendedprice", "l_discount"))
+            .withColumn("order_month", calendar.month_start("o_orderdate")))
 
 
 SEGMENT_REVENUE = T.StructType([
@@ -80,7 +98,8 @@ def segment_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame, cust
     per (month, segment).
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
-    agg = _enrich_stream(lines, orders, customers, products) \
+    hot = stream_hot_keys(spark, lines_dir, orders)
+    agg = _enrich_stream(lines, orders, customers, products, hot) \
         .groupBy("order_month", F.col("c_mktsegment").alias("market_segment")) \
         .agg(F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
              F.count(F.lit(1)).alias("line_count"))
@@ -338,7 +357,8 @@ def revenue_alerts(spark: SparkSession, lines_dir: str, orders: DataFrame, custo
     newly closed month.
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
-    enriched = _enrich_stream(lines, orders, customers, products) \
+    hot = stream_hot_keys(spark, lines_dir, orders)
+    enriched = _enrich_stream(lines, orders, customers, products, hot) \
         .where(F.col("order_month").isNotNull())
     months = SnapshotTable(spark, f"{work}/months", MONTHS)
     alerts = SnapshotTable(spark, f"{work}/alerts", ALERTS)
