@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.operators.ranking import with_group_position, with_next
-from salescope.operators.snapshots import SnapshotTable
+from salescope.operators.snapshots import SnapshotTable, part_key
 from salescope.plans.cleaning import latest_orders
-from salescope.session import run_dir
+from salescope.session import checkpointed, run_dir
 from salescope.sources.schemas import MONEY
 from salescope.sources.tables import SourceTables
 
@@ -189,8 +189,12 @@ STATUS_STATE = T.StructType([
     T.StructField("status_time", T.TimestampNTZType()),
     T.StructField("status_source", T.StringType()),
     T.StructField("last_event_id", T.LongType()),
+    T.StructField("order_month", T.DateType()),
 ])
 STATUS_COLUMNS = ["o_orderkey", "current_status", "status_time", "status_source"]
+# The stored status table is partitioned by the order's month: events mostly
+# concern recent orders, so a batch rewrites few months.
+STATUS_LAYOUT = "order_month"
 
 
 def initial_status(orders: DataFrame) -> DataFrame:
@@ -198,19 +202,23 @@ def initial_status(orders: DataFrame) -> DataFrame:
     return base.select("o_orderkey", F.col("o_orderstatus").alias("current_status"),
                        F.lit(None).cast("timestamp_ntz").alias("status_time"),
                        F.lit("header").alias("status_source"),
-                       F.lit(None).cast("bigint").alias("last_event_id"))
+                       F.lit(None).cast("bigint").alias("last_event_id"),
+                       F.trunc("o_orderdate", "month").alias("order_month"))
 
 
-def merge_status_events(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply status events to known orders; the newest (time, id) wins."""
+def latest_events(state: DataFrame, events: DataFrame) -> DataFrame:
+    """The newest (time, id) event with a status per order known to ``state``."""
     ev = events.dropDuplicates(["event_id"]).where(F.col("new_status").isNotNull())
     ev = ev.join(state.select(F.col("o_orderkey").alias("_k")), F.col("o_orderkey") == F.col("_k"),
                  "left_semi")
-    best = ev.groupBy("o_orderkey").agg(
+    return ev.groupBy("o_orderkey").agg(
         F.max(F.struct("event_time", "event_id", "new_status")).alias("_e")) \
         .select(F.col("o_orderkey").alias("_k"), F.col("_e.event_time").alias("_t"),
                 F.col("_e.event_id").alias("_id"), F.col("_e.new_status").alias("_s"))
-    j = state.join(best, state.o_orderkey == best._k, "left")
+
+
+def apply_latest_events(state: DataFrame, best: DataFrame) -> DataFrame:
+    j = state.join(best, F.col("o_orderkey") == F.col("_k"), "left")
     newer = F.col("_k").isNotNull() & (
         (F.col("status_source") == "header")
         | (F.struct(F.col("_t"), F.col("_id")) > F.struct(F.col("status_time"), F.col("last_event_id"))))
@@ -219,7 +227,24 @@ def merge_status_events(state: DataFrame, events: DataFrame) -> DataFrame:
         F.when(newer, F.col("_s")).otherwise(F.col("current_status")).alias("current_status"),
         F.when(newer, F.col("_t")).otherwise(F.col("status_time")).alias("status_time"),
         F.when(newer, F.lit("event")).otherwise(F.col("status_source")).alias("status_source"),
-        F.when(newer, F.col("_id")).otherwise(F.col("last_event_id")).alias("last_event_id"))
+        F.when(newer, F.col("_id")).otherwise(F.col("last_event_id")).alias("last_event_id"),
+        STATUS_LAYOUT)
+
+
+def merge_status_events(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Apply status events to known orders; the newest (time, id) wins."""
+    return apply_latest_events(state, latest_events(state, events))
+
+
+def merge_status_batch(table: SnapshotTable, events: DataFrame, batch_id: str) -> int:
+    """Merge one batch of events, rewriting only the months of touched orders."""
+    state = table.read()
+    best = checkpointed(latest_events(state, events))
+    months = state.join(best, F.col("o_orderkey") == F.col("_k"), "left_semi") \
+                  .select(part_key(STATUS_LAYOUT).alias("p")).distinct()
+    keys = [r.p for r in months.collect()]  # one per calendar month at most
+    touched = apply_latest_events(table.read_partitions(keys), best)
+    return table.commit_partitions(touched, batch_id, keys)
 
 
 def run_status_apply(orders: DataFrame, events: DataFrame, table: SnapshotTable) -> DataFrame:
@@ -230,8 +255,7 @@ def run_status_apply(orders: DataFrame, events: DataFrame, table: SnapshotTable)
     for end in batch_ends(events, "received_at"):
         batch_id = f"received<{end.isoformat()}"
         if batch_id not in done:
-            batch = events.where(in_window("received_at", start, end))
-            table.commit(merge_status_events(table.read(), batch), batch_id)
+            merge_status_batch(table, events.where(in_window("received_at", start, end)), batch_id)
         start = end
     return table.read().select(*STATUS_COLUMNS)
 
@@ -255,5 +279,6 @@ def customer_dim_history(spark: SparkSession, root: str) -> DataFrame:
 def order_status_apply(spark: SparkSession, root: str) -> DataFrame:
     """Current status of every order from headers and status events."""
     t = SourceTables(spark, root)
-    table = SnapshotTable(spark, run_dir(spark, "order_status_apply"), STATUS_STATE)
+    table = SnapshotTable(spark, run_dir(spark, "order_status_apply"), STATUS_STATE,
+                          partition_by=STATUS_LAYOUT)
     return run_status_apply(t.orders, t.status_events, table)
