@@ -1,26 +1,15 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and the test-data folders
+(see ``helpers``)."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
+from helpers import data_dir
 from salescope.session import local_session
 
-TABLES = ("raw_orders", "raw_lineitems", "raw_customers", "raw_products",
-          "customer_updates", "order_status_events", "order_upload_rows")
-
-
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,11 +38,3 @@ def odd():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="salescope-test-")
-
-
-def duck_for(root: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir, duck_for
+from helpers import data_dir, duck_for
 from salescope.operators.dedup import latest_per_key
 from salescope.operators.snapshots import SnapshotTable
 from salescope.plans import changes, cleaning, incremental, pipeline

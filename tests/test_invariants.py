@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from salescope.plans import analyses, customers, products, quality, reporting, star
 from salescope.plans.enrichment import load_sales
 from salescope.streaming import jobs

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from helpers import data_dir
 from salescope.plans import baskets, estimates, models
 from salescope.plans.enrichment import load_sales
 

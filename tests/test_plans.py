@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from salescope.plans import analyses, catalog, customers
 from salescope.plans.enrichment import load_sales
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir
+from helpers import data_dir
 from salescope.plans import changes, cleaning
 from salescope.plans.enrichment import enrich_sales
 from salescope.sources.tables import SourceTables
