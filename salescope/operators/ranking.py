@@ -23,16 +23,12 @@ _MID = "_rank_mid"
 BROADCAST_GROUPS = 100_000
 
 
-def _num_partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _sorted_checkpoint(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)
-    n = _num_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions (which keeps the order) to a sensible size.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn(_PID, F.spark_partition_id()) \
                    .withColumn(_MID, F.monotonically_increasing_id())
     return tagged.checkpoint(eager=True)
