@@ -273,3 +273,17 @@ def test_stored_sales_round_trip_with_layout(spark, scratch):
     assert_same(back, [tuple(r) for r in sales.collect()])
     plan = back.where(F.col("market_segment") == "BUILDING")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "market_segment" in plan
+
+
+def test_publish_twice_replaces_relations(spark):
+    from salescope.plans.enrichment import enrich_sales as build
+    from salescope.sources.warehouse import Warehouse
+    wh = Warehouse.fresh(spark, "publish")
+    t = SourceTables(spark, data_dir("sf0.001"))
+    pipeline.land_sources(t, wh)
+    pipeline.store_staging(build(wh.table("raw", "orders"), wh.table("raw", "lineitem"),
+                                 wh.table("raw", "customer"), wh.table("raw", "part")), wh)
+    first = {r.relation_name: r.row_count for r in pipeline.publish(wh).collect()}
+    second = {r.relation_name: r.row_count for r in pipeline.publish(wh).collect()}
+    assert first == second and len(first) == 7
+    assert spark.table(wh.qualified("reporting", "dim_date")).count() == first["dim_date"]
