@@ -103,7 +103,7 @@ def segment_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame, cust
         .groupBy("order_month", F.col("c_mktsegment").alias("market_segment")) \
         .agg(F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
              F.count(F.lit(1)).alias("line_count"))
-    table = SnapshotTable(spark, f"{work}/table", SEGMENT_REVENUE)
+    table = SnapshotTable(spark, f"{work}/table", SEGMENT_REVENUE, partition_by="order_month")
     run_available(agg.writeStream.outputMode("update")
                   .foreachBatch(upsert_sink(table, ["order_month", "market_segment"])),
                   f"{work}/checkpoint")
@@ -115,7 +115,11 @@ ORDER_STATUS = T.StructType([
     T.StructField("events_seen", T.LongType()),
     T.StructField("current_status", T.StringType()),
     T.StructField("status_time", T.TimestampNTZType()),
+    T.StructField("key_block", T.LongType()),
 ])
+# The current-status table is partitioned by blocks of consecutive order keys;
+# with ids that grow over time, a batch of events touches few blocks.
+KEY_BLOCK_BITS = 20
 
 
 def order_status_current(spark: SparkSession, events_dir: str, work: str,
@@ -132,11 +136,12 @@ def order_status_current(spark: SparkSession, events_dir: str, work: str,
     agg = events.dropDuplicates(["event_id"]).groupBy("o_orderkey").agg(
         F.count(F.lit(1)).alias("events_seen"), best.alias("_best"))
     out = agg.select("o_orderkey", "events_seen", F.col("_best.new_status").alias("current_status"),
-                     F.col("_best.event_time").alias("status_time"))
-    table = SnapshotTable(spark, f"{work}/table", ORDER_STATUS)
+                     F.col("_best.event_time").alias("status_time"),
+                     F.shiftright(F.col("o_orderkey"), KEY_BLOCK_BITS).alias("key_block"))
+    table = SnapshotTable(spark, f"{work}/table", ORDER_STATUS, partition_by="key_block")
     run_available(out.writeStream.outputMode("update").foreachBatch(upsert_sink(table, ["o_orderkey"])),
                   f"{work}/checkpoint")
-    return table.read()
+    return table.read().drop("key_block")
 
 
 def line_dedup_sink(spark: SparkSession, lines_dir: str, work: str,

@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.snapshots import SnapshotTable
+from salescope.operators.snapshots import SnapshotTable, part_key
+from salescope.session import checkpointed
 
 
 def batch_label(batch_id: int) -> str:
@@ -30,12 +31,23 @@ def replace_keys(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
 
 
 def upsert_sink(table: SnapshotTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's rows by ``keys``."""
+    """A ``foreachBatch`` function that upserts each batch's rows by ``keys``.
+
+    On a partitioned table (partition value derived from the key), only the
+    partitions the batch touches are read and rewritten.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         if label in table.batches():
             return
-        table.commit(replace_keys(table.read(), batch, keys), label)
+        # the batch is read more than once below: store it once
+        batch = checkpointed(batch)
+        if table.partition_by is None:
+            table.commit(replace_keys(table.read(), batch, keys), label)
+            return
+        parts = [r.p for r in batch.select(part_key(table.partition_by).alias("p")).distinct().collect()]
+        merged = replace_keys(table.read_partitions(parts), batch, keys)
+        table.commit_partitions(merged, label, parts)
     return write
 
 
