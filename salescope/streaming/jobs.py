@@ -103,7 +103,8 @@ def segment_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame, cust
         .groupBy("order_month", F.col("c_mktsegment").alias("market_segment")) \
         .agg(F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
              F.count(F.lit(1)).alias("line_count"))
-    table = SnapshotTable(spark, f"{work}/table", SEGMENT_REVENUE, partition_by="order_month")
+    # one row per (month, segment): small at any scale, so rewritten whole
+    table = SnapshotTable(spark, f"{work}/table", SEGMENT_REVENUE)
     run_available(agg.writeStream.outputMode("update")
                   .foreachBatch(upsert_sink(table, ["order_month", "market_segment"])),
                   f"{work}/checkpoint")
