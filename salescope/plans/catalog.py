@@ -37,7 +37,7 @@ JOB_NAMES = (
     "revenue_rollup_cube", "tier_segment_pivot", "rolling_three_month_revenue",
     "year_over_year_growth", "segment_revenue_share", "daily_revenue_calendar",
     "channel_revenue_mix", "order_size_distribution", "revenue_by_nation",
-    "channel_delivery_performance",
+    "channel_delivery_performance", "segment_discount_intensity", "order_fulfilment_time",
     "line_pricing_measures", "fact_sales_view", "dim_customer_view", "dim_product_view",
     "dim_date_view", "star_sales_model", "revenue_monthly_view", "product_performance_view",
     "customer_kpi_view",

@@ -1,6 +1,7 @@
 """Revenue over time and across dimensions: rollups, pivots, rolling and
 year-over-year windows, shares, a gap-free daily calendar, channel mix,
-order sizes, nations, delivery performance and late-data restatement.
+order sizes, nations, delivery performance, discount intensity, order
+fulfilment time and late-data restatement.
 
 Windows here run over per-month (or per-day) aggregates, whose size is set by
 the calendar and the number of segments, not by the line volume.
@@ -159,6 +160,50 @@ def delivery_performance(lineitems: DataFrame, orders: DataFrame) -> DataFrame:
                       round_pct("_late", "_known").cast(PCT).alias("late_receipt_pct"))
 
 
+def discount_intensity(sales: DataFrame) -> DataFrame:
+    """Per month and segment: gross and discount totals, the discount's share
+    of gross revenue and the share of promoted lines (discount above 0)."""
+    per = sales.where(F.col("order_month").isNotNull()).groupBy("order_month", "market_segment").agg(
+        F.sum("gross_revenue").cast(TOTAL).alias("gross_total"),
+        F.sum("discount_amount").cast(TOTAL).alias("discount_total"),
+        F.count(F.when(F.col("discount_rate") > 0, 1)).alias("_promoted"),
+        F.count(F.lit(1)).alias("line_count"))
+    return per.select("order_month", "market_segment", "line_count", "gross_total", "discount_total",
+                      round_pct("discount_total", "gross_total").cast(PCT).alias("discount_pct"),
+                      round_pct("_promoted", "line_count").cast(PCT).alias("promoted_line_pct"))
+
+
+# Status codes of an open and a fulfilled order (compared trimmed, upper case).
+OPEN_STATUS, FULFILLED_STATUS = "O", "F"
+
+
+def fulfilment_time(events: DataFrame) -> DataFrame:
+    """Per month of an order's first open event: orders opened, orders later
+    fulfilled, the fulfilment rate and the mean and longest days from first
+    open to first fulfilled event (repeated event ids count once).
+
+    One row per order first (a partial aggregation on the order key), then
+    one row per month.
+    """
+    ev = events.dropDuplicates(["event_id"]) \
+               .withColumn("_s", F.upper(F.trim("new_status")))
+    per = ev.groupBy("o_orderkey").agg(
+        F.min(F.when(F.col("_s") == OPEN_STATUS, F.col("event_time"))).alias("_open"),
+        F.min(F.when(F.col("_s") == FULFILLED_STATUS, F.col("event_time"))).alias("_done"))
+    opened = per.where(F.col("_open").isNotNull())
+    done = F.col("_done") > F.col("_open")
+    # on time-zone-free timestamps the difference needs no zone (no DST hour)
+    days = F.timestamp_diff("MICROSECOND", F.col("_open"), F.col("_done")) / F.lit(86_400_000_000)
+    agg = opened.groupBy(F.trunc(F.col("_open").cast("date"), "month").alias("open_month")).agg(
+        F.count(F.lit(1)).alias("orders_opened"),
+        F.count(F.when(done, 1)).alias("orders_fulfilled"),
+        F.avg(F.when(done, days)).alias("mean_days_to_fulfil"),
+        F.max(F.when(done, days)).alias("max_days_to_fulfil"))
+    return agg.select("open_month", "orders_opened", "orders_fulfilled",
+                      round_pct("orders_fulfilled", "orders_opened").cast(PCT).alias("fulfilled_pct"),
+                      "mean_days_to_fulfil", "max_days_to_fulfil")
+
+
 # Reporting cutoff of the restatement report.
 RESTATEMENT_CUTOFF = dt.datetime(2025, 1, 1)
 
@@ -236,6 +281,16 @@ def channel_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     return delivery_performance(t.lineitems, t.orders)
 
 
+def segment_discount_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly discount share of gross revenue and promoted-line share per segment."""
+    return discount_intensity(load_sales(spark, root))
+
+
+def order_fulfilment_time(spark: SparkSession, root: str) -> DataFrame:
+    """Orders opened per month and how long they took to be fulfilled."""
+    return fulfilment_time(SourceTables(spark, root).status_events)
+
+
 def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue changed by rows loaded after the reporting cutoff."""
     t = SourceTables(spark, root)

@@ -74,3 +74,20 @@ def test_results_do_not_depend_on_session_time_zone(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert outs[0] == outs[1]
     assert all(r[0].weekday() == 0 for r in outs[0][1])
+
+
+def test_fulfilment_days_ignore_daylight_saving(spark):
+    import datetime as dt
+    from salescope.plans import timeseries
+    from salescope.sources import schemas
+    # a made-up order opened before and fulfilled after a DST change in the US
+    rows = [(1, 7, "O", dt.datetime(2024, 3, 9, 12), dt.datetime(2024, 3, 9, 12), "s"),
+            (2, 7, "f ", dt.datetime(2024, 3, 11, 12), dt.datetime(2024, 3, 11, 12), "s")]
+    events = spark.createDataFrame(rows, schemas.ORDER_STATUS_EVENTS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = timeseries.fulfilment_time(events).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.mean_days_to_fulfil == 2.0 and row.orders_fulfilled == 1
