@@ -8,6 +8,9 @@ again with the same work folder resumes from the checkpoint.
 
 Stateful streams keep their state keyed by order, buyer, month or day; on a
 cluster the RocksDB state store provider keeps that state off the heap.
+Adaptive execution does not run inside micro-batches, so stream-static joins
+split hot buyers and products explicitly, and the one result table that grows
+with the data (current status per order) is upserted by blocks of order keys.
 """
 
 from __future__ import annotations
