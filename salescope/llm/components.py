@@ -9,22 +9,18 @@ from salescope.llm.common import join_with_hot_keys, stored
 
 
 def _towards_least(edges: DataFrame) -> DataFrame:
-    """Each edge (a, b) replaced by edges from both ends to the least ``b`` that its ``a`` has."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("edges"))
-    joined = join_with_hot_keys(edges, least, "a", "edges", edges.count())
-    return joined.select(F.explode(F.array(F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select(
-        F.greatest("e.a", "e.b").alias("a"), F.least("e.a", "e.b").alias("b")).where("a != b").distinct()
+    """``edges`` (a, b) with both ends of each led to the least of ``a`` and its neighbours."""
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count(F.lit(1)).alias("edges"))
+    ends = join_with_hot_keys(edges, least, "a", "edges", edges.count()).select(F.explode(F.array("a", "b")).alias("end"), "least")
+    return stored(ends.select(F.greatest("end", "least").alias("a"), F.least("end", "least").alias("b")).where("a != b").distinct(), "components")
 
 
 def components(links: DataFrame) -> DataFrame:
     """id and component (the smallest id reachable) of each id in ``links`` (a, b)."""
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "components")
     while True:
-        # All edges lead to the least neighbour when every id has one edge, to an id that has none.
-        tangled = edges.groupBy("a").count().where("count > 1").limit(1).count() or edges.select("a").join(
-            edges.select(F.col("b").alias("a")), "a", "left_semi").limit(1).count()
-        if not tangled:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = stored(_towards_least(_towards_least(both)), "components")
+        # Done when every id has one edge, to an id that has none.
+        roots = edges.select(F.col("b").alias("a")).distinct()
+        if edges.groupBy("a").count().where("count > 1").isEmpty() and edges.join(roots, "a", "left_semi").isEmpty():
+            return edges.toDF("id", "component").unionByName(roots.select(F.col("a").alias("id"), F.col("a").alias("component")))
+        edges = _towards_least(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))

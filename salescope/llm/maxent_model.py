@@ -4,8 +4,8 @@ Each token's probability is that of its class, given what precedes it, times
 that of the word within its class. Classes are the most frequent words, one
 each, and clusters of word endings that keep the same company: k-means over how
 often each ending is followed by which. The class factor is a softmax over
-hashed features: the classes of the last word and of the one before
-(a skip), the last word, and the last two words. Its weights are trained in
+hashed features: the classes of the last two words, the last word, and the one
+before it (a skip). Its weights are trained in
 ``ROUNDS`` rounds. In each, every task makes gradient steps over its part of the
 training texts, and the results are averaged for each feature by how often
 tasks met it. The word factor, and the unigram score given beside the model's,
@@ -38,7 +38,7 @@ CLASSES = FREQUENT + CLUSTERS
 ENDINGS = 1 << 11
 ENDING_BYTES = 4
 FOLLOWING = 1 << 7
-# Rows of the weight matrix: those of the classes, then hashed words. With float32 it takes 4 MB.
+# Rows of the weight matrix: those of two classes, then hashed words. With float32 it takes 4 MB.
 FEATURES = 1 << 14
 ROUNDS = 2
 RATE = 0.15
@@ -48,6 +48,9 @@ STEP = 8192
 TABLE = 1 << 18
 END = np.uint64(0)
 UNSEEN = 0.5
+# Weights stay within this of zero.
+BOUND = 25.0
+ONES = np.ones(CLASSES, np.float32)
 
 SCORES = ("struct<n_tokens: long, class_score: double, n_known: long, base: double, word: double, "
           "rare: array<struct<token: long, n: long>>>")
@@ -89,19 +92,23 @@ def _features(tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.
         return out
 
     last, class_last = before(tokens, END), before(classes, FREQUENT)
-    second, class_second = before(last, END), before(class_last, FREQUENT)
-    hashed = np.uint64(FEATURES - 2 * CLASSES)
-    one, two = mixed(last + np.uint64(1)), mixed(last * np.uint64(3) + mixed(second))
-    return np.stack([class_last, CLASSES + class_second, 2 * CLASSES + (one % hashed).astype(np.int64), 2 * CLASSES + (two % hashed).astype(np.int64)])
+    hashed = np.uint64(FEATURES - CLASSES**2)
+    one, skip = mixed(last) % hashed, mixed(before(last, END) + np.uint64(1)) % hashed
+    return np.stack([class_last * CLASSES + before(class_last, FREQUENT), CLASSES**2 + one.astype(np.int64), CLASSES**2 + skip.astype(np.int64)]).astype(np.uint16)
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
+def _exponents(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The exponent of each class for each token; ``BOUND`` keeps their exponentials finite."""
+    out = weights.take(rows[0], 0)
     for row in rows[1:]:
-        logits += weights[row]
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return logits
+        out += weights.take(row, 0)
+    return out
+
+
+def class_scores(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The log probability of each token's class."""
+    exponents = _exponents(weights, rows)
+    return exponents[np.arange(len(classes)), classes] - np.log(np.exp(exponents) @ ONES)
 
 
 def _joined(texts: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -168,21 +175,24 @@ def _train(texts: DataFrame, known: Vocabulary, weights: np.ndarray) -> np.ndarr
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, own = Words(), weights.copy()
-        squares, met = np.full(own.shape, 1e-3, np.float32), np.zeros(FEATURES, np.float32)
+        squares, met = np.full(FEATURES, 1e-3, np.float32), np.zeros(FEATURES, np.float32)
         for batch in batches:
             tokens, starts = _joined(batch["text"], words)
             classes = known.classes(tokens)
             rows = _features(tokens, classes, starts)
             for at in range(0, len(tokens), STEP):
                 row, right = rows[:, at : at + STEP], classes[at : at + STEP]
-                slope = np.exp(_log_softmax(own, row))
+                slope = np.exp(_exponents(own, row))
+                slope /= (slope @ ONES)[:, None]
                 slope[np.arange(len(right)), right] -= 1
                 for feature in row:
                     order = np.argsort(feature, kind="stable")
-                    which, begin, n = np.unique(feature[order], return_index=True, return_counts=True)
-                    total = np.add.reduceat(slope[order], begin) / np.sqrt(n, dtype=np.float32)[:, None]
-                    squares[which] += total * total
-                    own[which] -= RATE * total / np.sqrt(squares[which])
+                    begin = np.flatnonzero(np.diff(feature[order], prepend=FEATURES))
+                    which, n = feature[order[begin]], np.diff(begin, append=len(order))
+                    total = np.add.reduceat(slope.take(order, 0).view(np.complex64), begin).view(np.float32)  # numpy adds pairs faster
+                    squares[which] += np.einsum("ij,ij->i", total, total) / (n * CLASSES)
+                    step = total * (RATE / np.sqrt(n * squares[which], dtype=np.float32))[:, None]
+                    own[which] = (own[which] - step).clip(-BOUND, BOUND)
                     met[which] += n
         for start in range(0, FEATURES if met.any() else 0, part):
             n = met[start : start + part, None]
@@ -217,7 +227,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = stored(_count(training.select("text")), "maxent_model/counts")
     known = _vocabulary(counts)
     weights = np.zeros((FEATURES, CLASSES), np.float32)
-    weights[:CLASSES] = np.log((known.class_tokens + UNSEEN) / (known.tokens + UNSEEN * CLASSES))
+    weights[: CLASSES**2] = np.log((known.class_tokens + UNSEEN) / (known.tokens + UNSEEN * CLASSES))
     for turn in range(ROUNDS):
         weights = _train(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text"), known, weights)
 
@@ -230,8 +240,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         tokens, starts = _joined(texts, words)
         classes = known.classes(tokens)
         rows = _features(tokens, classes, starts)
-        of_class = np.concatenate([_log_softmax(weights, rows[:, at : at + STEP])[np.arange(len(part)), part]
-                                   for at in range(0, len(tokens), STEP) for part in [classes[at : at + STEP]]]).astype(np.float64)
+        of_class = np.concatenate([class_scores(weights, rows[:, at : at + STEP], classes[at : at + STEP])
+                                   for at in range(0, len(tokens), STEP)]).astype(np.float64)
         place = np.searchsorted(known.table, tokens).clip(max=max(len(known.table) - 1, 0))
         found = known.table[place] == tokens if len(known.table) else np.zeros(len(tokens), bool)
         seen = np.where(found, known.counts[place] if len(known.table) else 0, 0) + UNSEEN

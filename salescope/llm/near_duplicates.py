@@ -141,7 +141,6 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect all near duplicates among ``sets`` (doc_id, minima)."""
     spark = docs.sparkSession
     links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "id long, component long")
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
     rows = stored(_branch(sets.select("doc_id", "minima", roots.alias("node"))), "near_duplicates/rows")
     while True:
@@ -150,29 +149,24 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         members = stored(join_with_hot_keys(rows, nodes, "node", "size", rows.count()).join(sets, "doc_id").withColumn(
             "alike", _alike("minima", "hub_minima")).drop("hub_minima"), "near_duplicates/members")
 
-        def grouped(members: DataFrame = members) -> DataFrame:
-            return members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-        # First one hub for each document, which connects most of them; then all hubs it is not connected with.
+        # First one hub for each document, which connects most of them.
         to_hub = members.where("alike and doc_id != hub")
-        links = links.unionByName(_confirmed(to_hub.groupBy("doc_id").agg(F.min("hub").alias("hub")).toDF("a", "b"), docs))
-        groups = stored(components(links), "near_duplicates/groups")
-        hub_groups = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        apart = grouped(to_hub).select("doc_id", "hub", "component").distinct().join(hub_groups, "hub", "left").where(
-            F.col("component") != F.coalesce("hub_component", "hub"))
-        links = links.unionByName(_confirmed(apart.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), docs))
+        links = stored(links.unionByName(_confirmed(to_hub.groupBy("doc_id").agg(F.min("hub").alias("hub")).toDF("a", "b"), docs)), "near_duplicates/all_links")
         groups = stored(components(links), "near_duplicates/groups")
+        member = stored(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")), "near_duplicates/grouped")
 
-        member = grouped()
-        open_ = member.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.first("size").alias("members")).where("low != high")
+        # Then, where a node is not connected yet, all pairs in small nodes and all other hubs in large ones.
         small = member.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("doc_id", "component", "minima")).alias("members"),
                                                                         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        links = links.unionByName(_confirmed(_pairs_in_small_nodes(small), docs))
-        large = open_.where(F.col("members") > SMALL).select("node", "members")
-        rows = stored(_branch(join_with_hot_keys(members.where(F.col("size") > SMALL), large, "node", "members", members.count())), "near_duplicates/rows")
+        large = member.where(F.col("size") > SMALL)
+        apart = large.where("alike and doc_id != hub").join(groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").where(
+            F.col("component") != F.coalesce("hub_component", "hub")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+        links = stored(links.unionByName(_confirmed(_pairs_in_small_nodes(small).unionByName(apart), docs)), "near_duplicates/all_links")
+        open_ = large.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where("low != high")
+        rows = stored(_branch(join_with_hot_keys(large, open_.select("node", "members"), "node", "members", large.count())), "near_duplicates/rows")
         if rows.isEmpty():
             return links
-        groups = stored(components(links), "near_duplicates/groups")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

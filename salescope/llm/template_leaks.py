@@ -1,7 +1,7 @@
 """Benchmark items in training documents, also with other numbers, names or units.
 
 Texts become templates: numbers, units after a number, and capitalised words
-within a sentence are replaced by typed placeholders, and neighbours of one
+within a sentence (not words all in capitals) are replaced by typed placeholders, and neighbours of one
 type by one placeholder. All windows of ``WIDTH`` template words of the
 documents are joined by hash with those of the benchmark. A bitmap of fixed
 size keeps all other windows from leaving their task; it can only let too many
@@ -49,7 +49,7 @@ class TemplateWords(WordHashes):
     def hash(self, word: str) -> int:
         bare = EDGES.sub("", word)
         marks = (IS_NUMBER * bool(NUMBER.fullmatch(word)) | IS_UNIT * (bare.lower() in UNITS)
-                 | IS_CAPITAL * bare[:1].isupper() | ENDS * (word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))))
+                 | IS_CAPITAL * (bare[:1].isupper() and bare != bare.upper()) | ENDS * (word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))))
         return super().hash(bare.lower()) & ~15 | marks
 
 
