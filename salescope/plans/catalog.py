@@ -30,7 +30,7 @@ JOB_NAMES = (
     "price_realization_by_product", "promotion_volume_by_category",
     "customer_dim_upsert", "customer_dim_history", "order_status_apply",
     "incremental_sales_merge", "late_data_restatement",
-    "source_preview", "duplicate_line_keys", "orders_latest_version", "order_null_handling",
+    "source_preview", "duplicate_line_keys", "duplicate_order_keys", "orders_latest_version", "order_null_handling",
     "lineitem_exact_dedup", "orphan_line_report", "orders_without_lines",
     "invalid_line_quarantine", "late_arrival_profile", "source_quality_report",
     "discount_rate_histogram", "upload_ingest",

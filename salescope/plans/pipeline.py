@@ -86,13 +86,16 @@ def land_sources(tables: SourceTables, wh: Warehouse) -> DataFrame:
 def store_staging(sales: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the enriched table as the staging table, replacing any earlier copy.
 
-    Laid out by year and segment so filters on them skip folders.
+    The new copy is written whole before it takes the name, so a failed write
+    leaves the earlier one in place. Laid out by year and segment so filters on them skip folders.
     """
     wh.create_layers(("staging",))
     name = wh.qualified("staging", "sales_enriched")
     path = _attempt(wh.location("staging", "sales_enriched"))
+    written = wh.qualified("staging", f"sales_enriched_{uuid.uuid4().hex[:8]}")
+    layout_writer(sales).mode("errorifexists").option("path", path).format("parquet").saveAsTable(written)
     wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    layout_writer(sales).mode("errorifexists").option("path", path).format("parquet").saveAsTable(name)
+    wh.spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
     return wh.table("staging", "sales_enriched").select(*SALES_COLUMNS)
 
 

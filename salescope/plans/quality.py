@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from salescope.functions import calendar, pricing
 from salescope.operators.dedup import key_versions
+from salescope.session import run_dir
 from salescope.sources.tables import SourceTables
 
 TOTAL = T.DecimalType(28, 2)
@@ -139,11 +140,17 @@ def source_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """One-row profile of the order headers."""
-    report, _ = quality_report(SourceTables(spark, root).orders)
+    """One-row profile of the order headers; the repeated keys are stored beside it, under the shared folder."""
+    report, repeated = quality_report(SourceTables(spark, root).orders)
+    repeated.write.parquet(f"{run_dir(spark, 'source_quality_report')}/repeated_order_keys")
     return report
 
 
+def duplicate_order_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Order keys on more than one header row."""
+    return repeated_keys(SourceTables(spark, root).orders.where("o_orderkey is not null"))
+
+
 def duplicate_line_keys(spark: SparkSession, root: str) -> DataFrame:
     """Order-line keys on more than one row."""
     return duplicate_lines(SourceTables(spark, root).lineitems)

@@ -8,16 +8,15 @@ again with the same work folder resumes from the checkpoint.
 
 Stateful streams keep their state keyed by order, buyer, month or day; on a
 cluster the RocksDB state store provider keeps that state off the heap.
-Adaptive execution does not run inside micro-batches, so stream-static joins
-split hot buyers and products explicitly, and the one result table that grows
-with the data (current status per order) is upserted by blocks of order keys.
+Each stream has one plan, the same on every start. The one result table that
+grows with the data (current status per order) is upserted by blocks of order
+keys.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salescope.functions import calendar, pricing
 from salescope.operators.dedup import latest_per_key
-from salescope.operators.skew import hot_keys, split_hot_join
 from salescope.operators.snapshots import SnapshotTable
 from salescope.plans.changes import (CUSTOMER_STATE, customer_view, initial_customer_state,
                                      merge_customer_changes)
@@ -55,32 +53,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_hot_keys(spark: SparkSession, lines_dir: str, orders: DataFrame) -> tuple[list, list]:
-    """Hot buyers (from the headers) and hot products (from the line files
-    already landed) for splitting the stream's joins; adaptive execution does
-    not run inside micro-batches, so skew is handled explicitly here. Hot
-    keys only steer balance, so an estimate from a sample is enough."""
-    buyers = hot_keys(orders.select("o_custkey"), "o_custkey")
-    try:
-        landed = spark.read.schema(schemas.RAW_LINEITEMS).parquet(lines_dir).select("l_partkey")
-        products = hot_keys(landed, "l_partkey")
-    except AnalysisException:
-        products = []
-    return buyers, products
-
-
-def _enrich_stream(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
-                   hot: tuple[list, list] = ([], [])) -> DataFrame:
+def _enrich_stream(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Stream-static enrichment under the enriched-sales rules (inner joins,
-    non-pending headers, repeated rows multiply); hot buyers and products are
-    joined through a broadcast of their (bounded) dimension rows."""
-    hot_buyers, hot_products = hot
+    non-pending headers, repeated rows multiply). The plan has one source and
+    is the same on every start, so a stopped stream can always resume; skewed
+    partitions are split by adaptive execution within each micro-batch."""
     o = non_pending(orders).select("o_orderkey", "o_custkey", "o_orderdate")
     c = customers.select("c_custkey", "c_mktsegment", "c_name")
-    oc = split_hot_join(o, c, "o_custkey", "c_custkey", hot=hot_buyers)
+    oc = o.join(c, F.col("o_custkey") == F.col("c_custkey"))
     p = products.select("p_partkey")
     lo = lines.join(oc, F.col("l_orderkey") == F.col("o_orderkey"))
-    return (split_hot_join(lo, p, "l_partkey", "p_partkey", hot=hot_products)
+    return (lo.join(p, F.col("l_partkey") == F.col("p_partkey"))
             .withColumn("net_revenue", pricing.net_revenue("l_extendedprice", "l_discount"))
             .withColumn("order_month", calendar.month_start("o_orderdate")))
 
@@ -101,8 +84,7 @@ def segment_revenue(spark: SparkSession, lines_dir: str, orders: DataFrame, cust
     per (month, segment).
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
-    hot = stream_hot_keys(spark, lines_dir, orders)
-    agg = _enrich_stream(lines, orders, customers, products, hot) \
+    agg = _enrich_stream(lines, orders, customers, products) \
         .groupBy("order_month", F.col("c_mktsegment").alias("market_segment")) \
         .agg(F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
              F.count(F.lit(1)).alias("line_count"))
@@ -366,8 +348,7 @@ def revenue_alerts(spark: SparkSession, lines_dir: str, orders: DataFrame, custo
     newly closed month.
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
-    hot = stream_hot_keys(spark, lines_dir, orders)
-    enriched = _enrich_stream(lines, orders, customers, products, hot) \
+    enriched = _enrich_stream(lines, orders, customers, products) \
         .where(F.col("order_month").isNotNull())
     months = SnapshotTable(spark, f"{work}/months", MONTHS)
     alerts = SnapshotTable(spark, f"{work}/alerts", ALERTS)

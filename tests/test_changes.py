@@ -187,7 +187,7 @@ def test_csv_extract_round_trip(spark, scratch):
     assert [g[0] for g in got] == list(range(len(names)))
     for g, e in zip(got, expect):
         assert g[0] == e[0] and g[2] == e[2] and g[3] == e[3]
-        assert g[1] == e[1] or (e[1] == "" and g[1] is None), (g, e)
+        assert g[1] == e[1], (g, e)
     header = spark.read.text(f"{scratch}/dim_customer").first().value
     assert header == "CUSTOMER_ID,CUSTOMER_NAME,MARKET_SEGMENT,NATION_ID"
 

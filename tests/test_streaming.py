@@ -150,3 +150,15 @@ def test_closed_months_score_against_earlier_months(spark):
     _, may = jobs.close_months(later, lateness_days=31)
     row = may.first()
     assert row.order_month == dt.date(2024, 5, 1) and row.alert_level == "ALERT"
+
+
+def test_segment_revenue_resumes_after_a_tiny_first_file(spark, sf0001, scratch):
+    from salescope.plans.enrichment import load_sales
+    from salescope.streaming.jobs import segment_revenue
+    t = SourceTables(spark, sf0001)
+    lines = t.lineitems.withColumn("_first", F.xxhash64("l_orderkey", "l_linenumber") % 1000 == 0)
+    for first in (True, False):
+        lines.where(F.col("_first") == first).drop("_first").coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+        table = segment_revenue(spark, f"{scratch}/lines", t.orders, t.customers, t.products, f"{scratch}/work")
+    batch = load_sales(spark, sf0001).agg(F.sum("net_revenue"), F.count(F.lit(1))).first()
+    assert tuple(table.agg(F.sum("total_revenue"), F.sum("line_count")).first()) == tuple(batch)
