@@ -37,7 +37,8 @@ WIDTH = 5
 SIMILARITY = 0.75
 TREES = 12
 TOKENS = 64
-SMALL = 32
+# Nodes of up to so many documents are compared exhaustively.
+SMALL = 512
 # Equal minima without which a pair is not looked at: 4.6 standard deviations below what SIMILARITY gives.
 ALIKE = 32
 
