@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import ascii_lower, join_with_hot_keys
+from salescope.llm.common import ascii_lower, join_with_hot_keys, stored
 
 # Rates of bad pages above this are not tolerated.
 BAD_RATE = 0.3
@@ -76,7 +76,7 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in ("pages", "seen", "bad")]
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.count("bad").cast("double").alias("seen"),
                                       F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad"))
-    hosts = hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
+    hosts = stored(hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}), "host_reputation/hosts")
     domains = hosts.groupBy("domain", "suffix").agg(*sums, F.count(F.lit(1)).alias("hosts"))
     suffixes = domains.groupBy("suffix").agg(*sums, F.count(F.lit(1)).alias("domains"))
     rate, from_all = _prior_weight(suffixes)
