@@ -7,11 +7,12 @@ Documents with equal sets are folded first. Each of ``TREES`` trees then
 branches the documents by minwise tokens: a node picks one or two of the
 ``TOKENS`` hash functions, and each document goes to the child named by its
 minimum under them. Similar documents share a child more often than not, others
-soon part. In each node all documents are compared with one of them, the hub.
-A node whose documents are all connected is finished. Else a small one is
-compared exhaustively, and a larger one branches again. As similar documents
-follow a common path with a probability that the depth hardly lowers, the
-independent trees together miss about one pair in a million.
+soon part. After ``LEVELS`` levels all documents of a node are compared with one
+of them, the hub, and a node whose documents are all connected is finished. In
+the others, the documents outside the largest group are compared with all. If
+they are many, the node branches again first, at most ``STEPS`` times. As
+similar documents follow a common path with a probability that the depth hardly
+lowers, the independent trees together miss about one pair in a million.
 
 Comparisons start from the share of equal minima, and every link is confirmed
 on the full sets. A large group of near copies costs a few comparisons a
@@ -37,8 +38,11 @@ WIDTH = 5
 SIMILARITY = 0.75
 TREES = 12
 TOKENS = 64
-# Nodes of up to so many documents are compared exhaustively.
-SMALL = 512
+# Levels that a tree grows before its nodes are compared, and how often it grows.
+LEVELS = 3
+STEPS = 3
+# Nodes are compared in blocks of about so many documents.
+SMALL = 256
 # Equal minima without which a pair is not looked at: 4.6 standard deviations below what SIMILARITY gives.
 ALIKE = 32
 
@@ -106,28 +110,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _branch(rows: DataFrame) -> DataFrame:
-    """The children (node, doc_id) of ``rows`` (node, doc_id, minima): one or two for each row."""
+    """The nodes (node, doc_id) that ``rows`` (node, doc_id, minima) reach after ``LEVELS`` levels of one or two children each."""
     def picked(n: int) -> Column:
         token = F.pmod(F.xxhash64("node", F.lit(n)), F.lit(TOKENS)).cast("int")
         return F.xxhash64("node", F.lit(n), F.get("minima", token))
 
     second = F.when(F.pmod(F.xxhash64("node"), F.lit(2)) == 0, picked(2))
-    return rows.select("doc_id", F.explode(F.array_compact(F.array(picked(1), second))).alias("node"))
+    for _ in range(LEVELS):
+        rows = rows.select("doc_id", "minima", F.explode(F.array_compact(F.array(picked(1), second))).alias("node"))
+    return rows.select("node", "doc_id")
 
 
 def _alike(x: str, y: str) -> Column:
     return F.aggregate(F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, same: n + same) >= ALIKE
 
 
-def _pairs_in_small_nodes(nodes: DataFrame) -> DataFrame:
-    """Pairs of documents with many equal minima that are not connected yet, from ``nodes`` (members)."""
+def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Pairs of documents with many equal minima that are not connected yet, from ``blocks`` (members)."""
     @F.arrow_udf(PAIRS)
-    def compare(nodes: pa.Array) -> pa.Array:
-        members = nodes.flatten()
+    def compare(blocks: pa.Array) -> pa.Array:
+        members = blocks.flatten()
         ids, groups = members.field("doc_id").to_numpy(), members.field("component").to_numpy()
         least = members.field("minima").flatten().to_numpy().reshape(-1, TOKENS)
         out, start = [], 0
-        for size in nodes.value_lengths().to_pylist():
+        for size in blocks.value_lengths().to_pylist():
             part = slice(start, start + size)
             same = (least[part, None] == least[None, part]).sum(2) >= ALIKE
             a, b = np.nonzero(np.triu(same & (groups[part, None] != groups[None, part])))
@@ -135,39 +141,60 @@ def _pairs_in_small_nodes(nodes: DataFrame) -> DataFrame:
             start += size
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    return nodes.select(F.explode(compare("members")).alias("pair")).select("pair.*")
+    return blocks.select(F.explode(compare("members")).alias("pair")).select("pair.*")
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Blocks (members) in which each document outside its node's largest group meets all others of the node.
+
+    ``rows`` has node, doc_id, component, minima, size, outside (how many are) and main (the largest group).
+    All documents are dealt to some blocks, those outside to others as well, and each two blocks meet.
+    """
+    def count(of: str) -> Column:
+        return F.ceil(F.col(of) / SMALL).cast("int")
+
+    def dealt(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), count(of)).cast("int")
+
+    def each(of: str) -> Column:
+        return F.sequence(F.lit(0), count(of) - 1)
+
+    as_member = F.transform(each("outside"), lambda other: F.struct(dealt("size").alias("all"), other.alias("outside")))
+    as_outside = F.transform(each("size"), lambda other: F.struct(other.alias("all"), dealt("outside").alias("outside")))
+    met = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_outside))
+    return rows.select("node", F.explode(met).alias("block"), F.struct("doc_id", "component", "minima").alias("member")).groupBy(
+        "node", "block").agg(F.collect_list("member").alias("members"))
 
 
 def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect all near duplicates among ``sets`` (doc_id, minima)."""
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
     rows = stored(_branch(sets.select("doc_id", "minima", roots.alias("node"))), "near_duplicates/rows")
-    while True:
-        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("doc_id", "node"), "doc_id"))["doc_id"].alias("hub")).where("size > 1")
+    for step in range(1, STEPS + 1):
+        nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("hub")).where("size > 1")
         nodes = stored(nodes.join(sets.select(F.col("doc_id").alias("hub"), F.col("minima").alias("hub_minima")), "hub"), "near_duplicates/nodes")
-        members = stored(join_with_hot_keys(rows, nodes, "node", "size", rows.count()).join(sets, "doc_id").withColumn(
-            "alike", _alike("minima", "hub_minima")).drop("hub_minima"), "near_duplicates/members")
-
-        # First one hub for each document, which connects most of them.
-        to_hub = members.where("alike and doc_id != hub")
-        links = stored(links.unionByName(_confirmed(to_hub.groupBy("doc_id").agg(F.min("hub").alias("hub")).toDF("a", "b"), docs)), "near_duplicates/all_links")
-        groups = stored(components(links), "near_duplicates/groups")
-        member = stored(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        members = stored(join_with_hot_keys(rows, nodes, "node", "size", rows.count()).join(sets, "doc_id").select(
+            "node", "doc_id", "hub", _alike("minima", "hub_minima").alias("alike")), "near_duplicates/members")
+
+        # First one hub for each document, the smallest, which connects most of them.
+        to_hub = members.where("alike and doc_id != hub").groupBy("doc_id").agg(F.min("hub").alias("hub")).toDF("a", "b")
+        links = stored(links.unionByName(_confirmed(to_hub, docs)), "near_duplicates/all_links")
+        groups = components(links).withColumnRenamed("id", "doc_id")
+        grouped = stored(members.select("node", "doc_id").join(groups, "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id")), "near_duplicates/grouped")
 
-        # Then, where a node is not connected yet, all pairs in small nodes and all other hubs in large ones.
-        small = member.where(F.col("size") <= SMALL).groupBy("node").agg(F.collect_list(F.struct("doc_id", "component", "minima")).alias("members"),
-                                                                        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        large = member.where(F.col("size") > SMALL)
-        apart = large.where("alike and doc_id != hub").join(groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").where(
-            F.col("component") != F.coalesce("hub_component", "hub")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        links = stored(links.unionByName(_confirmed(_pairs_in_small_nodes(small).unionByName(apart), docs)), "near_duplicates/all_links")
-        open_ = large.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where("low != high")
-        rows = stored(_branch(join_with_hot_keys(large, open_.select("node", "members"), "node", "members", large.count())), "near_duplicates/rows")
-        if rows.isEmpty():
-            return links
+        # Then the nodes that are not connected yet.
+        parts = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+        largest = F.max(F.struct("n", "component"))
+        open_ = parts.groupBy("node").agg(F.sum("n").alias("size"), (F.sum("n") - largest["n"]).alias("outside"), largest["component"].alias("main")).where("outside > 0")
+        apart = stored(join_with_hot_keys(grouped, stored(open_, "near_duplicates/open"), "node", "size", grouped.count()).join(sets, "doc_id"), "near_duplicates/apart")
+        grows = (F.col("outside") > SMALL) & F.lit(step < STEPS)
+        links = stored(links.unionByName(_confirmed(_pairs_in_blocks(_blocks(apart.where(~grows))), docs)), "near_duplicates/all_links")
+        if apart.where(grows).isEmpty():
+            break
+        rows = stored(_branch(apart.where(grows)), "near_duplicates/rows")
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
