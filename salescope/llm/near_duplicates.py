@@ -42,7 +42,9 @@ TOKENS = 64
 LEVELS = 3
 STEPS = 3
 # Nodes are compared in blocks of about so many documents.
-SMALL = 256
+SMALL = 512
+# Documents outside a node's largest group from which comparing them with all costs more than branching again.
+MANY = 2048
 # Equal minima without which a pair is not looked at: 4.6 standard deviations below what SIMILARITY gives.
 ALIKE = 32
 
@@ -189,7 +191,7 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         largest = F.max(F.struct("n", "component"))
         open_ = parts.groupBy("node").agg(F.sum("n").alias("size"), (F.sum("n") - largest["n"]).alias("outside"), largest["component"].alias("main")).where("outside > 0")
         apart = stored(join_with_hot_keys(grouped, stored(open_, "near_duplicates/open"), "node", "size", grouped.count()).join(sets, "doc_id"), "near_duplicates/apart")
-        grows = (F.col("outside") > SMALL) & F.lit(step < STEPS)
+        grows = (F.col("outside") > MANY) & F.lit(step < STEPS)
         links = stored(links.unionByName(_confirmed(_pairs_in_blocks(_blocks(apart.where(~grows))), docs)), "near_duplicates/all_links")
         if apart.where(grows).isEmpty():
             break

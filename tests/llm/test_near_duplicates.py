@@ -41,10 +41,11 @@ def edited(draw, words, changes):
     return words
 
 
-@pytest.mark.parametrize("small", [near_duplicates.SMALL, 4])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, small):
+@pytest.mark.parametrize(("small", "many"), [(near_duplicates.SMALL, near_duplicates.MANY), (4, 10)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, small, many):
     # Made-up texts: chains of edits, two large groups that resemble each other, and a passage that many share.
     monkeypatch.setattr(near_duplicates, "SMALL", small)
+    monkeypatch.setattr(near_duplicates, "MANY", many)
     draw = random.Random(8)
     first = [f"w{draw.randrange(10**6)}" for _ in range(200)]
     second = edited(draw, first, 9)
