@@ -34,9 +34,8 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     return each.where(line != "").select(F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b")).alias("line"), "site", "doc_id", "line_no")
 
 
-def shared_lines(docs: DataFrame, site: str, min_sites: int = MIN_SITES) -> DataFrame:
-    """The lines of ``docs`` (doc_id, text, ``site``) on ``min_sites`` sites or more: line (hash), copies, first (doc_id, line_no)."""
-    lines = _lines(docs, site)
+def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Those of ``lines`` (line, site, doc_id, line_no) on ``min_sites`` sites or more: line (hash), copies, first (doc_id, line_no)."""
     spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(PRECISION)).alias("sketch"), F.count(F.lit(1)).alias("copies"),
                                        F.min(F.struct("doc_id", "line_no")).alias("first"))
     margin = 1 + ERRORS * 1.04 / 2 ** (PRECISION / 2) * min_sites
@@ -62,9 +61,10 @@ def remove_shared_lines(docs: DataFrame, site: str, min_sites: int = MIN_SITES)
             out.append(text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
         return pa.array(out, pa.string())
 
-    shared = stored(shared_lines(docs, site, min_sites), "site_lines/shared")
+    lines = stored(_lines(docs, site), "site_lines/lines")  # hashes, so that texts are split once
+    shared = stored(shared_lines(lines, min_sites), "site_lines/shared")
     copies = shared.agg(F.sum("copies")).first()[0] or 0
-    cuts = join_with_hot_keys(_lines(docs, site).drop("site"), shared, "line", "copies", copies).where(
+    cuts = join_with_hot_keys(lines.drop("site"), shared, "line", "copies", copies).where(
         F.struct("doc_id", "line_no") != F.col("first")).groupBy("doc_id").agg(F.collect_set("line_no").alias("lines_removed"))
     joined = docs.drop("lines_removed").join(cuts, "doc_id", "left")
     changed = without(F.when(F.col("lines_removed").isNotNull(), F.col("text")), F.col("lines_removed"))
