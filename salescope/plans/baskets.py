@@ -1,10 +1,8 @@
 """Market baskets: frequent product sets, pair affinity and promotion spillover.
 
-Both use Spark ML's FP-Growth (the parallel FP-growth algorithm), which
-mines itemsets from per-order baskets by conditional pattern trees
-partitioned by item, instead of expanding every pair of products inside every
-order. Baskets are distinct products per order, so a basket's size is that
-order's number of distinct products.
+Baskets are the distinct products of each order. Sets of any size are mined with
+Spark ML's FP-Growth. Pairs are counted directly: an order has a handful of
+lines, so it has few pairs, and no list of products is gathered anywhere.
 """
 
 from __future__ import annotations
@@ -68,53 +66,42 @@ def pair_affinity(sales: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFr
     """Product pairs bought together in at least ``min_orders`` orders, with
     each product's order count, confidence a -> b and lift."""
     b = checkpointed(baskets(sales))
-    m = b.count()
-    schema = ("product_a bigint, product_b bigint, together_orders bigint, orders_a bigint, "
-              "orders_b bigint, confidence_a_b double, lift double")
-    if m == 0:
-        return sales.sparkSession.createDataFrame([], schema)
-    sets = _mine(b, m, min_orders)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"),
-                                                      F.col("freq").alias("_n"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").alias("together_orders"))
-    a = singles.select(F.col("_p").alias("product_a"), F.col("_n").alias("orders_a"))
-    bb = singles.select(F.col("_p").alias("product_b"), F.col("_n").alias("orders_b"))
-    j = pairs.join(a, "product_a").join(bb, "product_b")
+    each = b.select("items", F.posexplode(F.array_sort("items")).alias("_i", "product_a"))
+    rest = F.slice(F.array_sort("items"), F.col("_i") + 2, F.size("items"))
+    pairs = each.select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b") \
+                .agg(F.count(F.lit(1)).alias("together_orders")).where(F.col("together_orders") >= min_orders)
+    orders = b.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    j = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
     return j.select(
         "product_a", "product_b", "together_orders", "orders_a", "orders_b",
         (F.col("together_orders") / F.col("orders_a")).alias("confidence_a_b"),
-        (F.col("together_orders") * F.lit(m) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+        (F.col("together_orders") * F.lit(b.count()) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
 
 
 def basket_spillover(sales: DataFrame) -> DataFrame:
     """Per segment: orders with and without a promoted line (discount above 0),
-    and the mean revenue of their unpromoted lines per order, so a promotion's
-    halo on the rest of the basket shows as the ratio of the two means.
+    and the mean revenue of an unpromoted line in each, so a promotion's halo on
+    the rest of the basket shows as the ratio of the two means.
 
     Each order is first reduced to one row (partial aggregation by order), so
     the per-segment step only sees one row per order.
     """
-    promoted = F.col("discount_rate") > 0
+    promoted = F.coalesce(F.col("discount_rate") > 0, F.lit(False))
+    plain = F.when(~promoted, F.col("net_revenue"))
     per_order = sales.groupBy("market_segment", "order_id").agg(
-        F.max(F.coalesce(promoted, F.lit(False))).alias("_has_promo"),
-        F.coalesce(F.sum(F.when(~F.coalesce(promoted, F.lit(False)), F.col("net_revenue"))),
-                   F.lit(0)).alias("_plain"))
+        F.max(promoted).alias("_has_promo"), F.sum(plain).alias("_plain"), F.count(plain).alias("_lines"))
     has = F.col("_has_promo")
     agg = per_order.groupBy("market_segment").agg(
         F.count(F.when(has, 1)).alias("promoted_orders"),
         F.count(F.when(~has, 1)).alias("plain_orders"),
-        F.sum(F.when(has, F.col("_plain"))).alias("_sp"),
-        F.sum(F.when(~has, F.col("_plain"))).alias("_sn"))
-    mean_p = round_ratio("_sp", "promoted_orders")
-    mean_n = round_ratio("_sn", "plain_orders")
-    # (sp/np) / (sn/nn) - 1 = (sp*nn - sn*np) / (np*sn), rounded once
-    uplift = round_ratio((F.col("_sp") * F.col("plain_orders") - F.col("_sn") * F.col("promoted_orders"))
-                         * F.lit(100), F.col("promoted_orders") * F.col("_sn"))
+        F.sum(F.when(has, F.col("_plain"))).alias("_sp"), F.sum(F.when(has, F.col("_lines"))).alias("_lp"),
+        F.sum(F.when(~has, F.col("_plain"))).alias("_sn"), F.sum(F.when(~has, F.col("_lines"))).alias("_ln"))
+    # (sp/lp) / (sn/ln) - 1 = (sp*ln - sn*lp) / (lp*sn), rounded once
+    uplift = round_ratio((F.col("_sp") * F.col("_ln") - F.col("_sn") * F.col("_lp")) * F.lit(100),
+                         F.col("_lp") * F.col("_sn"))
     return agg.select("market_segment", "promoted_orders", "plain_orders",
-                      mean_p.cast(MEAN).alias("plain_revenue_per_promoted_order"),
-                      mean_n.cast(MEAN).alias("plain_revenue_per_plain_order"),
+                      round_ratio("_sp", "_lp").cast(MEAN).alias("plain_line_revenue_beside_promotion"),
+                      round_ratio("_sn", "_ln").cast(MEAN).alias("plain_line_revenue_without_promotion"),
                       uplift.cast(PCT).alias("halo_pct"))
 
 
@@ -126,7 +113,7 @@ def frequent_product_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promoted_basket_spillover(spark: SparkSession, root: str) -> DataFrame:
-    """Unpromoted revenue per order in orders with and without a promotion."""
+    """Revenue of an unpromoted line in orders with and without a promotion."""
     return basket_spillover(load_sales(spark, root))
 
 

@@ -155,11 +155,9 @@ def churn_risk(sales: DataFrame, multiple: int = CHURN_GAP_MULTIPLE,
     since = F.datediff(F.lit(latest), "last_order")
     gaps = F.col("order_days") - 1
     at_risk = (F.col("order_days") >= min_days) & (since * gaps > span * multiple)
-    return per.select(
-        "customer_id", "order_days",
-        F.when(F.col("order_days") > 1, span / gaps).cast("double").alias("mean_gap_days"),
-        since.cast("int").alias("days_since_last"), "last_order", "lifetime_revenue",
-        at_risk.alias("at_risk"))
+    return per.where(at_risk).select(
+        "customer_id", "order_days", (span / gaps).cast("double").alias("mean_gap_days"),
+        since.cast("int").alias("days_since_last"), "last_order", "lifetime_revenue")
 
 
 # Jobs over a data location.

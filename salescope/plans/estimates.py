@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.plans.enrichment import load_sales
+from salescope.plans.star import dim_product, known_buyer_sales
+from salescope.sources.tables import SourceTables
 from salescope.session import checkpointed
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
@@ -26,15 +28,19 @@ def distinct_buyers_monthly(sales: DataFrame, rsd: float = DISTINCT_RSD) -> Data
         F.count(F.lit(1)).alias("exact_lines"))
 
 
-def heavy_products(sales: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+def heavy_products(sales: DataFrame, share: float = HEAVY_SHARE, products: DataFrame | None = None) -> DataFrame:
     """Products carrying at least ``share`` of all lines, with their line counts.
 
+    With ``products``, only the lines of those count.
+
     Line counts per product are a partial (map-side) aggregation, so the hot
     product is pre-counted in every task; the counts are exact, which is
     within any error bound. The counts are checkpointed once, and the total N
     (the only value that reaches the Spark driver) is summed from them.
     """
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    if products is not None:
+        counts = counts.join(dim_product(products).select("product_id"), "product_id")
     counts = checkpointed(counts)
     n = counts.agg(F.sum("est_lines")).first()[0] or 0
     if n == 0:
@@ -61,7 +67,8 @@ def approx_distinct_buyers_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     """Products with at least one percent of all sales lines."""
-    return heavy_products(load_sales(spark, root))
+    tables = SourceTables(spark, root)
+    return heavy_products(known_buyer_sales(tables), products=tables.products)
 
 
 def sampled_tier_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from salescope.functions.decimals import exact_mean, round_pct, round_ratio
 from salescope.functions.pricing import NO_PROMOTION
 from salescope.operators.ranking import with_group_position, with_running_total
 from salescope.plans.enrichment import load_sales
+from salescope.plans.star import dim_product, known_buyer_sales
 from salescope.sources.tables import SourceTables
 
 TOTAL = T.DecimalType(28, 2)
@@ -72,10 +73,15 @@ def approx_percentiles(sales: DataFrame, percentiles=PERCENTILES,
                         for i, (name, _) in enumerate(percentiles)])
 
 
-def pareto_share(sales: DataFrame) -> DataFrame:
-    """Products by revenue with each one's cumulative share of the total."""
+def pareto_share(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Products by revenue with each one's cumulative share of the total.
+
+    With ``products``, only those count.
+    """
     totals = sales.groupBy("product_id").agg(F.sum("net_revenue").cast(TOTAL).alias("total_revenue")) \
                   .where(F.col("total_revenue").isNotNull())
+    if products is not None:
+        totals = totals.join(dim_product(products).select("product_id"), "product_id")
     order = [F.col("total_revenue").desc(), F.col("product_id").asc_nulls_last()]
     run = with_running_total(totals, order, "total_revenue", "_cum", position="position",
                              grand_total="_grand")
@@ -101,13 +107,13 @@ def manufacturer_share(sales: DataFrame) -> DataFrame:
 
 
 def price_realization(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Realized net price per unit against list price, per product."""
+    """Realized net price per unit against list price, per product of ``products``."""
     per = sales.where(F.col("quantity").isNotNull() & F.col("net_revenue").isNotNull()) \
                .groupBy("product_id") \
                .agg(F.sum("quantity").cast(UNITS).alias("units"),
                     F.sum("net_revenue").cast(TOTAL).alias("net_total"))
     prices = products.select(F.col("p_partkey").alias("_pid"), F.col("p_retailprice").alias("list_price"))
-    j = per.join(prices, per.product_id == prices._pid, "left")
+    j = per.join(prices, per.product_id == prices._pid)
     listed = F.col("units") * F.col("list_price")  # four decimal places
     return j.select(
         "product_id", "units", "net_total", "list_price",
@@ -150,7 +156,8 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def product_pareto_share(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative revenue share of products, highest first."""
-    return pareto_share(load_sales(spark, root))
+    tables = SourceTables(spark, root)
+    return pareto_share(known_buyer_sales(tables), tables.products)
 
 
 def manufacturer_market_share(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +167,8 @@ def manufacturer_market_share(spark: SparkSession, root: str) -> DataFrame:
 
 def price_realization_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Realized unit price against list price per product."""
-    return price_realization(load_sales(spark, root), SourceTables(spark, root).products)
+    tables = SourceTables(spark, root)
+    return price_realization(known_buyer_sales(tables), tables.products)
 
 
 def promotion_volume_by_category(spark: SparkSession, root: str) -> DataFrame:

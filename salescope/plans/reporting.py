@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.calendar import month_start
 from salescope.functions.decimals import exact_mean
 from salescope.plans.analyses import MEAN, TOTAL, previous_value_growth
 from salescope.plans.enrichment import load_sales
-from salescope.plans.star import dim_product, load_star
+from salescope.plans.star import dim_customer, dim_product, fact_sales, known_buyer_sales
 from salescope.sources.tables import SourceTables
 
 PCT = T.DecimalType(38, 2)
@@ -27,10 +28,12 @@ def revenue_monthly(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(sales: DataFrame) -> DataFrame:
+PRODUCT = ("product_id", "product_name", "manufacturer", "product_type")
+
+
+def product_performance(sales: DataFrame, product: tuple[str, ...] = PRODUCT) -> DataFrame:
     """Revenue, units and the unweighted mean discount rate (%) per product and tier."""
-    return sales.groupBy("product_id", "product_name", "manufacturer", "product_type",
-                         "promotion_tier").agg(
+    return sales.groupBy(*product, "promotion_tier").agg(
         F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("quantity").cast(UNITS).alias("total_units"),
         exact_mean("discount_rate", times=100).cast(MEAN).alias("avg_discount_pct"),
@@ -105,7 +108,10 @@ def revenue_monthly_view(spark: SparkSession, root: str) -> DataFrame:
 
 def product_performance_view(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, units and mean discount per product and tier."""
-    return product_performance(load_sales(spark, root))
+    tables = SourceTables(spark, root)
+    totals = product_performance(known_buyer_sales(tables), ("product_id",))
+    return totals.join(dim_product(tables.products).select(*PRODUCT), "product_id").select(
+        *PRODUCT, *totals.columns[1:])
 
 
 def customer_kpi_view(spark: SparkSession, root: str) -> DataFrame:
@@ -113,26 +119,39 @@ def customer_kpi_view(spark: SparkSession, root: str) -> DataFrame:
     return customer_kpis(load_sales(spark, root))
 
 
+def load_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact, for measures that use no dimension."""
+    tables = SourceTables(spark, root)
+    return fact_sales(tables.orders, tables.lineitems)
+
+
+def load_segment_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with its month and the buyer's segment, for measures that use no other attribute."""
+    segments = dim_customer(SourceTables(spark, root).customers).select("customer_id", "market_segment")
+    return load_fact(spark, root).join(segments, "customer_id", "left") \
+                                 .withColumn("month_start", month_start(F.col("order_date")))
+
+
 def kpi_headline(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headline over the star model."""
-    return headline(load_star(spark, root))
+    return headline(load_fact(spark, root))
 
 
 def kpi_segment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard month-over-month trend per segment over the star model."""
-    return segment_trend(load_star(spark, root))
+    return segment_trend(load_segment_fact(spark, root))
 
 
 def kpi_promotion_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headline measures per promotion tier."""
-    return promotion_comparison(load_star(spark, root))
+    return promotion_comparison(load_fact(spark, root))
 
 
 def kpi_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard top ten product ids by net revenue."""
-    return top_products(load_star(spark, root), dim_product(SourceTables(spark, root).products))
+    return top_products(load_fact(spark, root), dim_product(SourceTables(spark, root).products))
 
 
 def kpi_segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard buyers and headline measures per segment."""
-    return segment_breakdown(load_star(spark, root))
+    return segment_breakdown(load_segment_fact(spark, root))

@@ -53,6 +53,15 @@ def fact_sales(orders: DataFrame, lineitems: DataFrame) -> DataFrame:
     )
 
 
+def known_buyer_sales(tables: SourceTables) -> DataFrame:
+    """The sales fact of known buyers, to be summed per product before products are joined.
+
+    However many lines a product has, its totals are then one row a task to shuffle.
+    """
+    known = tables.orders.join(tables.customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+    return fact_sales(known, tables.lineitems)
+
+
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Buyer attributes under reporting names, values as stored."""
     return customers.select(

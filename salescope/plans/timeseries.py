@@ -180,18 +180,16 @@ OPEN_STATUS, FULFILLED_STATUS = "O", "F"
 def fulfilment_time(events: DataFrame) -> DataFrame:
     """Per month of an order's first open event: orders opened, orders later
     fulfilled, the fulfilment rate and the mean and longest days from first
-    open to first fulfilled event (repeated event ids count once).
+    open to the first fulfilled event after it (earlier ones do not count).
 
-    One row per order first (a partial aggregation on the order key), then
-    one row per month.
+    Only the earliest events matter, so repeated ones change nothing.
     """
-    ev = events.dropDuplicates(["event_id"]) \
-               .withColumn("_s", F.upper(F.trim("new_status")))
-    per = ev.groupBy("o_orderkey").agg(
-        F.min(F.when(F.col("_s") == OPEN_STATUS, F.col("event_time"))).alias("_open"),
-        F.min(F.when(F.col("_s") == FULFILLED_STATUS, F.col("event_time"))).alias("_done"))
-    opened = per.where(F.col("_open").isNotNull())
-    done = F.col("_done") > F.col("_open")
+    status = F.upper(F.trim("new_status"))
+    first_open = events.where(status == OPEN_STATUS).groupBy("o_orderkey").agg(F.min("event_time").alias("_open"))
+    first_done = events.where(status == FULFILLED_STATUS).join(first_open, "o_orderkey") \
+        .where(F.col("event_time") > F.col("_open")).groupBy("o_orderkey").agg(F.min("event_time").alias("_done"))
+    opened = first_open.join(first_done, "o_orderkey", "left")
+    done = F.col("_done").isNotNull()
     # on time-zone-free timestamps the difference needs no zone (no DST hour)
     days = F.timestamp_diff("MICROSECOND", F.col("_open"), F.col("_done")) / F.lit(86_400_000_000)
     agg = opened.groupBy(F.trunc(F.col("_open").cast("date"), "month").alias("open_month")).agg(
