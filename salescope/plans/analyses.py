@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from salescope.functions.decimals import exact_mean, round_pct
 from salescope.operators.ranking import with_tile
-from salescope.plans.enrichment import load_sales
+from salescope.plans.enrichment import enrich_sales, load_sales
+from salescope.sources.tables import SourceTables
 
 TOTAL = T.DecimalType(28, 2)
 PCT = T.DecimalType(38, 2)
@@ -151,8 +152,34 @@ def revenue_anomalies(sales: DataFrame, warn: float = WARNING[0], alert: float =
                  .orderBy(F.col("order_month").asc_nulls_last())
 
 
+def tier_margin(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Net revenue less supply cost per promotion tier.
+
+    ``sales`` also has ``l_suppkey``; ``costs`` has the cost of a unit per product
+    and supplier. Lines without a cost or revenue are only counted.
+    """
+    unit = costs.dropDuplicates(["p_partkey", "s_suppkey"])
+    j = sales.join(unit, (F.col("product_id") == F.col("p_partkey")) & (F.col("l_suppkey") == F.col("s_suppkey")), "left")
+    cost = F.round(F.col("quantity") * F.col("supply_cost"), 2)
+    costed = cost.isNotNull() & F.col("net_revenue").isNotNull()
+    agg = j.groupBy("promotion_tier").agg(
+        F.count(F.when(costed, 1)).alias("costed_lines"), F.count(F.when(~costed, 1)).alias("uncosted_lines"),
+        F.sum(F.when(costed, F.col("net_revenue"))).cast(TOTAL).alias("total_net_revenue"),
+        F.sum(F.when(costed, cost)).cast(TOTAL).alias("total_supply_cost"))
+    margin = (F.col("total_net_revenue") - F.col("total_supply_cost")).cast(T.DecimalType(29, 2))
+    return agg.withColumn("gross_margin", margin) \
+              .withColumn("margin_pct", round_pct("gross_margin", "total_net_revenue").cast(PCT))
+
+
 # Jobs over a data location.
 
+def promotion_margin_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin per promotion tier, to see whether deep discounts still earn money."""
+    t = SourceTables(spark, root)
+    sales = enrich_sales(t.orders, t.lineitems, t.customers, t.products, extra_line_columns=("l_suppkey",))
+    return tier_margin(sales, t.read("supply_costs"))
+
+
 def mom_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month net revenue growth per market segment."""
     return month_over_month_growth(load_sales(spark, root))

@@ -15,7 +15,7 @@ _MODULES = (analyses, baskets, changes, cleaning, customers, estimates, incremen
 
 JOB_NAMES = (
     "mom_revenue_growth", "promotion_effectiveness", "top_product_ranking",
-    "customer_lifetime_value", "monthly_revenue_anomalies",
+    "customer_lifetime_value", "monthly_revenue_anomalies", "promotion_margin_by_tier", "analysis_refresh",
     "kpi_headline", "kpi_segment_trend", "kpi_promotion_comparison", "kpi_top_products",
     "kpi_segment_breakdown",
     "approx_distinct_buyers_monthly", "approx_order_value_quantiles", "approx_heavy_products",

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales, layout_writer
+from salescope.plans import analyses
+from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales, layout_writer, sales_from
 from salescope.plans.quality import quality_report
 from salescope.plans.reporting import customer_kpis, product_performance, revenue_monthly
 from salescope.plans.star import dim_customer, dim_date, dim_product, fact_sales
-from salescope.sources.csv_export import export_csv, read_csv
+from salescope.sources.csv_export import export_csv, ingest_csv, read_csv
 from salescope.sources.tables import SourceTables
 from salescope.sources.warehouse import Warehouse
 
@@ -158,6 +159,38 @@ def replace_table(wh: Warehouse, df: DataFrame, layer: str, name: str) -> str:
     return path
 
 
+# The five analyses and the revenue column of each result.
+ANALYSES = {
+    "mom_revenue_growth": (analyses.month_over_month_growth, "total_revenue"),
+    "promotion_effectiveness": (analyses.tier_effectiveness, "total_net_revenue"),
+    "top_product_ranking": (analyses.product_ranking, "total_revenue"),
+    "customer_lifetime_value": (analyses.lifetime_value, "lifetime_revenue"),
+    "monthly_revenue_anomalies": (analyses.revenue_anomalies, "monthly_revenue"),
+}
+
+
+def store_analyses(wh: Warehouse) -> DataFrame:
+    """Run the five analyses on the stored staging table and keep each result as a
+    reporting table, replacing an earlier one; returns rows and revenue of each."""
+    wh.create_layers(("reporting",))
+    sales, summary = wh.table("staging", "sales_enriched"), None
+    for name, (analysis, revenue) in ANALYSES.items():
+        replace_table(wh, analysis(sales), "reporting", name)
+        one = wh.table("reporting", name).agg(
+            F.lit(name).alias("analysis_name"), F.count(F.lit(1)).alias("row_count"),
+            F.sum(revenue).cast(T.DecimalType(38, 2)).alias("total_revenue"))
+        summary = one if summary is None else summary.unionByName(one)
+    return summary
+
+
+def load_csv_sources(wh: Warehouse, folder: str, schemas: dict[str, T.StructType]) -> None:
+    """Load ``folder``/<source table> (CSV with an upper-case header) for each source
+    into typed raw tables. Values of the wrong type become null; their rows stay."""
+    wh.create_layers(("raw",))
+    for source, name, _ in LANDED:
+        land_table(wh, ingest_csv(wh.spark, f"{folder}/{source}", schemas[source], header_case="upper"), name)
+
+
 def export_dim_customer(customers: DataFrame, path: str) -> DataFrame:
     """Customer dimension as CSV; returns the rows read back."""
     export_csv(dim_customer(customers), path)
@@ -293,6 +326,13 @@ def sales_enriched_build(spark: SparkSession, root: str) -> DataFrame:
     return store_staging(sales, Warehouse.fresh(spark, "sales_enriched_build"))
 
 
+def analysis_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the enriched sales table once and keep the five analyses of it as tables."""
+    wh = Warehouse.fresh(spark, "analysis_refresh")
+    store_staging(sales_from(SourceTables(spark, root)), wh)
+    return store_analyses(wh)
+
+
 def reporting_publish(spark: SparkSession, root: str) -> DataFrame:
     """Land, stage and publish the seven reporting relations; returns their row counts."""
     wh = Warehouse.fresh(spark, "reporting_publish")

@@ -103,7 +103,12 @@ ORDER_UPLOAD_ROWS = T.StructType([
     T.StructField("comment_text", T.StringType()),
 ])
 
+SUPPLY_COSTS = T.StructType([
+    T.StructField("p_partkey", T.LongType()), T.StructField("s_suppkey", T.LongType()),
+    T.StructField("supply_cost", T.DecimalType(12, 2))])
+
 SCHEMAS = {
+    "supply_costs": SUPPLY_COSTS,
     "raw_orders": RAW_ORDERS,
     "raw_lineitems": RAW_LINEITEMS,
     "raw_customers": RAW_CUSTOMERS,

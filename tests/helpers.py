@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 TABLES = ("raw_orders", "raw_lineitems", "raw_customers", "raw_products",
-          "customer_updates", "order_status_events", "order_upload_rows")
+          "customer_updates", "order_status_events", "order_upload_rows", "supply_costs")
 
 
 def data_dir(scale: str) -> str:

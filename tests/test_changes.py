@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from compare import assert_same
 from helpers import data_dir, duck_for
 from salescope.operators.dedup import latest_per_key
 from salescope.operators.snapshots import SnapshotTable
-from salescope.plans import changes, cleaning, incremental, pipeline
+from salescope.plans import analyses, changes, cleaning, incremental, pipeline
 from salescope.plans import sql as plan_sql
 from salescope.sources import schemas
 from salescope.sources.tables import SourceTables
+from salescope.sources.warehouse import Warehouse
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -287,3 +289,24 @@ def test_publish_twice_replaces_relations(spark):
     second = {r.relation_name: r.row_count for r in pipeline.publish(wh).collect()}
     assert first == second and len(first) == 7
     assert spark.table(wh.qualified("reporting", "dim_date")).count() == first["dim_date"]
+
+
+def test_stored_analyses_are_replaced_and_share_one_total(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix=f"w{uuid.uuid4().hex[:8]}_")
+    pipeline.store_staging(pipeline.sales_from(SourceTables(spark, data_dir("odd"))), wh)
+    first, again = pipeline.store_analyses(wh).collect(), pipeline.store_analyses(wh).collect()
+    assert sorted(first) == sorted(again) and {r.analysis_name for r in first} == set(pipeline.ANALYSES)
+    assert len({r.total_revenue for r in first if r.analysis_name != "top_product_ranking"}) == 1
+    assert set(pipeline.ANALYSES) == {t.name for t in spark.catalog.listTables(wh.database("reporting"))}
+
+
+def test_margin_counts_repeated_costs_once_and_sets_uncosted_lines_apart(spark):
+    sales = spark.createDataFrame(
+        [("High", 1, 5, Decimal("2.00"), Decimal("10.00")), ("High", 1, 6, Decimal("2.00"), Decimal("10.00")),
+         ("High", 1, 5, None, Decimal("10.00")), ("Low", 2, 5, Decimal("1.00"), Decimal("4.00"))],
+        "promotion_tier string, product_id long, l_suppkey long, quantity decimal(12,2), net_revenue decimal(18,2)")
+    costs = spark.createDataFrame([(1, 5, Decimal("1.25")), (1, 5, Decimal("1.25")), (2, 5, None)],
+                                  "p_partkey long, s_suppkey long, supply_cost decimal(12,2)")
+    out = {r.promotion_tier: r for r in analyses.tier_margin(sales, costs).collect()}
+    assert tuple(out["High"])[1:] == (1, 2, Decimal("10.00"), Decimal("2.50"), Decimal("7.50"), Decimal("75.00"))
+    assert tuple(out["Low"])[1:] == (0, 1, None, None, None, None)

@@ -91,14 +91,31 @@ def test_elasticity_needs_two_rates(spark):
     assert out["B"].slope is None and out["B"].n_lines == 1
 
 
-def test_forecast_recovers_trend_and_season_on_held_out_months():
-    season = np.array([5, -3, 8, 0, -6, 2, 9, -4, 1, -7, 3, -8], float)
-    months = np.arange(2018 * 12, 2018 * 12 + 48)
-    values = 200 + 4.0 * (months - months[0]) + season[months % 12]
-    train, held = 42, 6
-    total, trend, seas, method = models.fit_seasonal_trend(months[:train], values[:train], held)
-    assert method == "trend+season"
-    assert np.allclose(total, values[train:train + held], atol=1e-6)
+def test_forecast_beats_the_mean_of_twelve_months(spark):
+    monthly = models.load_sales(spark, data_dir("sf0.1")).where("order_month is not null").groupBy("market_segment", "order_month") \
+                    .agg(F.sum("net_revenue").cast("double").alias("v")).toPandas()
+    monthly["m"] = [d.year * 12 + d.month - 1 for d in monthly.order_month]
+    fitted = mean = 0.0
+    for _, g in monthly.groupby("market_segment"):
+        months = np.arange(g.m.min(), monthly.m.max() + 1)
+        values = g.set_index("m").v.reindex(months).fillna(0).to_numpy()
+        for end in range(24, len(months) - 5, 6):
+            held_out = values[end:end + 6]
+            fitted += abs(sum(models.fit_seasonal_trend(months[:end], values[:end], 6)) - held_out).sum()
+            mean += abs(values[end - 12:end].mean() - held_out).sum()
+    assert 0 < fitted < mean
+
+
+def test_forecast_months_are_the_same_for_all_segments_and_never_negative(spark):
+    # made-up segments: one sells to the end, one fell to nothing early, one has a single month
+    rows = [_row(order_id=i, market_segment="A", net_revenue=Decimal(100), order_month=dt.date(2020 + i // 12, i % 12 + 1, 1)) for i in range(36)]
+    rows += [_row(order_id=90 + i, market_segment="B", net_revenue=Decimal(900 - 300 * i), order_month=dt.date(2020, i + 1, 1)) for i in range(5)]
+    rows += [_row(order_id=99, market_segment=None, net_revenue=Decimal(70), order_month=dt.date(2022, 12, 1))]
+    out = models.revenue_forecast(spark.createDataFrame(rows, SALES)).toPandas()
+    expected = [dt.date(2023, m, 1) for m in range(1, 7)]
+    assert all(list(g.forecast_month) == expected for _, g in out.groupby("market_segment", dropna=False))
+    assert len(out) == 18 and out.forecast_revenue.min() >= 0
+    assert np.allclose(out[out.market_segment.isna()].trend_component, 70, rtol=0.05)
 
 
 def test_kmeans_finds_separated_groups(spark):
