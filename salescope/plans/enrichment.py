@@ -109,8 +109,9 @@ def load_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales_from(SourceTables(spark, root))
 
 
-# Layout of the stored staging table: filters on year and segment skip folders.
-STAGING_LAYOUT = ("order_year", "market_segment")
+# Layout of the stored staging table: filters on the year skip folders, filters on the segment skip files.
+# A copy of the segment names the folders, since a folder name cannot tell empty text from null.
+STAGING_LAYOUT = ("order_year", "segment_folder")
 
 
 def layout_writer(sales: DataFrame, layout: tuple[str, ...] = STAGING_LAYOUT):
@@ -120,7 +121,7 @@ def layout_writer(sales: DataFrame, layout: tuple[str, ...] = STAGING_LAYOUT):
     by few tasks (no small-file explosion); adaptive execution splits a
     folder that holds a large share of rows over several tasks.
     """
-    return sales.hint("rebalance", *layout).write.partitionBy(*layout)
+    return sales.withColumn("segment_folder", F.col("market_segment")).hint("rebalance", *layout).write.partitionBy(*layout)
 
 
 def store_sales(sales: DataFrame, path: str, layout: tuple[str, ...] = STAGING_LAYOUT) -> None:

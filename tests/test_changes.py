@@ -202,6 +202,16 @@ def test_staging_layout_prunes_partitions(spark):
     assert isinstance(Warehouse, type)
 
 
+def test_staging_keeps_empty_and_null_segments_apart(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix=f"w{uuid.uuid4().hex[:8]}_")
+    sales = pipeline.sales_from(SourceTables(spark, data_dir("odd")))
+    segment = F.when(F.col("market_segment") != "BUILDING", F.col("market_segment")).when(F.col("market_segment") == "BUILDING", "")
+    sales = sales.withColumn("market_segment", segment)
+    stored = pipeline.store_staging(sales, wh)
+    count = {r.market_segment: r["count"] for r in sales.groupBy("market_segment").count().collect()}
+    assert count[""] > 0 and count == {r.market_segment: r["count"] for r in stored.groupBy("market_segment").count().collect()}
+
+
 def test_csv_ingest_and_type_coercion(spark, scratch):
     from pyspark.sql import types as T
     from salescope.functions.parsing import coerce_types
