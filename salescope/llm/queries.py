@@ -16,6 +16,8 @@ BLOCKED_URLS = ("net/", "example.com/de/")
 # Symbols that follow a word in noisy pages, and the share of such words that makes a page bad.
 NOISE = r"[\p{L}.,](?:!!|%%%|###|\*\*\*|\$\$\$|&amp;&amp;)"
 NOISY_WORDS = 0.3
+# The share of a page's words that are unwanted ones from which on the page is bad.
+UNWANTED_WORDS = 0.02
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +44,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or else by its host's reputation.
 
-    Pages with many words that end in runs of symbols are the bad ones that reputation counts.
+    Reputation counts as bad the pages whose host or path names unwanted content
+    (adult, gambling, pill shops, spam, ad trackers), whose html is full of such
+    words, or whose words mostly end in runs of symbols.
     """
-    noisy = F.regexp_count("html", F.lit(NOISE)) > NOISY_WORDS * F.regexp_count("html", F.lit(" "))
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", noisy.cast("int").alias("bad"))
+    words = F.regexp_count("html", F.lit(" "))
+    bad = (host_reputation.names_unwanted(host_reputation.host_of(F.col("url")), host_reputation.path_of(F.col("url")))
+           | F.coalesce((F.regexp_count("html", F.lit(host_reputation.UNWANTED)) > UNWANTED_WORDS * words)
+                        | (F.regexp_count("html", F.lit(NOISE)) > NOISY_WORDS * words), F.lit(False)))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", bad.cast("int").alias("bad"))
     return host_reputation.judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS)
 
 
