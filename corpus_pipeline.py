@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lines that many sources share stay in one document only; n_chars follows the text."""
+    """Lines that many sources share, and long ones that documents repeat, stay in one document only; n_chars follows the text."""
     cut = site_lines.remove_shared_lines(docs, "source")
     return cut.withColumn("n_chars", F.coalesce(F.char_length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

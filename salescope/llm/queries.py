@@ -57,7 +57,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that many sources share."""
+    """Each document's text without the lines that many sources share and without repeated passages."""
     docs = read_table(spark, data_dir, "documents").where("doc_id is not null").select("doc_id", "text", "source")
     return site_lines.remove_shared_lines(docs, "source").select("doc_id", "text", "lines_removed")
 
