@@ -9,13 +9,16 @@ pass. What stands for the placeholders must then be consistent: where an item
 repeats a value, the document must repeat its own. A document is reported with
 an item if it holds half of the item's windows, or ``ENOUGH`` of them.
 
-Null and empty texts hold nothing. Items of fewer than ``WIDTH`` template words
-are too common as wording to be a leak.
+Items without a window that has enough literal words, such as short questions,
+are found by their exact words: the hash of all of them is joined in the same
+way with those of the documents' runs of as many words. Case and punctuation
+around words do not matter. Null and empty texts hold nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.common import text_or_empty
-from salescope.llm.word_hashes import WordHashes, mixed, runs
+from salescope.llm.word_hashes import FACTOR, WordHashes, mixed, runs
 
 WIDTH = 8
 # Words of a window that must not be placeholders.
@@ -42,7 +45,9 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 # Marks of a word in the low bits of its hash.
 IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS = 1, 2, 4, 8
-WINDOWS = "array<struct<window: long, place: int, values: array<string>>>"
+WINDOWS = "array<struct<window: long, place: int, values: array<string>, words: int>>"
+# What words without letters and digits are hashed as.
+NO_WORD = np.uint64(WordHashes().hash("") & ~15)
 
 
 class TemplateWords(WordHashes):
@@ -69,31 +74,60 @@ def template(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mixed(hashes[starts]), kind[starts] > 0, starts
 
 
-def find_windows(text: str, known: TemplateWords, bitmap: np.ndarray | None) -> list[dict]:
-    """The template windows of ``text`` whose bit is set in ``bitmap`` (all without one), with the placeholders' values."""
+def exact_runs(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``lengths``, the hashes of all runs of so many ``words``; a run costs the same at any length."""
+    words = words & ~np.uint64(15)
+    words = words[words != NO_WORD]
+    lengths = [n for n in lengths if n <= len(words)]
+    if lengths:
+        powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(len(words), FACTOR))))
+        inverse = np.cumprod(np.concatenate(([np.uint64(1)], np.full(len(words), np.uint64(pow(int(FACTOR), -1, 1 << 64))))))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[:-1])))
+        for n in lengths:
+            yield n, mixed(mixed((sums[n:] - sums[:-n]) * inverse[: len(sums) - n]) + np.uint64(n))
+
+
+def _in_bitmap(windows: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bit = windows % np.uint64(BITMAP)
+    return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def find_windows(text: str, known: TemplateWords, bitmap: np.ndarray | None, lengths: Sequence[int] = ()) -> list[dict]:
+    """The template windows of ``text`` whose bit is set in ``bitmap``, with the placeholders' values, and its runs of ``lengths`` words.
+
+    Without a bitmap, all windows; or, if there are none, all words of ``text`` as one run. ``words`` is the length of a run, 0 for windows.
+    """
     found = text.split()
-    hashes, is_slot, starts = template(known.array(found))
+    words = known.array(found)
+    hashes, is_slot, starts = template(words)
     windows = runs(hashes, WIDTH)
-    if not len(windows):
-        return []
-    slots = np.concatenate(([0], np.cumsum(is_slot)))
-    fits = slots[WIDTH:] - slots[:-WIDTH] <= WIDTH - LITERAL
-    if bitmap is not None:
-        bit = windows % np.uint64(BITMAP)
-        fits &= bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-    ends = [*starts[1:], len(found)]
-    return [{"window": int(windows[i].view(np.int64)), "place": int(i),
-             "values": [EDGES.sub("", " ".join(found[starts[j] : ends[j]])) for j in range(i, i + WIDTH) if is_slot[j]]}
-            for i in np.flatnonzero(fits)]
-
-
-def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
+    out = []
+    if len(windows):
+        slots = np.concatenate(([0], np.cumsum(is_slot)))
+        fits = slots[WIDTH:] - slots[:-WIDTH] <= WIDTH - LITERAL
+        if bitmap is not None:
+            fits &= _in_bitmap(windows, bitmap)
+        ends = [*starts[1:], len(found)]
+        out = [{"window": int(windows[i].view(np.int64)), "place": int(i), "words": 0,
+                "values": [EDGES.sub("", " ".join(found[starts[j] : ends[j]])) for j in range(i, i + WIDTH) if is_slot[j]]}
+               for i in np.flatnonzero(fits)]
+    if bitmap is None:
+        whole = int(np.count_nonzero(words & ~np.uint64(15) != NO_WORD))
+        lengths = [whole] if whole and not out else []
+    for n, held in exact_runs(words, lengths) if lengths else ():
+        at = np.arange(len(held)) if bitmap is None else np.flatnonzero(_in_bitmap(held, bitmap))
+        at = at[np.unique(held[at], return_index=True)[1]]  # a run that a text repeats counts once
+        out += [{"window": int(held[i].view(np.int64)), "place": int(i), "words": n, "values": []} for i in at]
+    return out
+
+
+def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, lengths: Sequence[int] = ()) -> DataFrame:
     known = TemplateWords()
 
     @F.arrow_udf(WINDOWS)
     def find(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("values", pa.list_(pa.string()))]))
-        return pa.array([find_windows(text, known, bitmap) for text in texts.to_pylist()], kind)
+        kind = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("values", pa.list_(pa.string())), ("words", pa.int32())]))
+        return pa.array([find_windows(text, known, bitmap, lengths) for text in texts.to_pylist()], kind)
 
     return rows.where(F.col(key).isNotNull()).select(key, F.explode(find(text_or_empty("text"))).alias("w")).select(key, "w.*")
 
@@ -101,7 +135,7 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of ``docs`` (doc_id, text) that hold items of ``benchmark`` (item_id, text).
 
-    Returns doc_id, item_id, windows (of the item, found in the document),
+    Returns doc_id, item_id, windows (of the item, found in the document; 1 for items found by their exact words),
     coverage (their share of the item) and changed (some values differ).
     """
     items = _windows(benchmark, "item_id", None)
@@ -109,11 +143,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bitmap = np.zeros(BITMAP // 8, np.uint8)
     np.bitwise_or.at(bitmap, np.array(bits, np.int64) >> 3, np.uint8(1) << (np.array(bits, np.int64) & 7).astype(np.uint8))
 
+    lengths = [r[0] for r in items.where("words > 0").select("words").distinct().collect()]  # few: such items are short
+
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
-    parts = items.join(sizes, "item_id").select("item_id", "size", "window", F.col("place").alias("item_place"), F.col("values").alias("item_values"),
+    parts = items.join(sizes, "item_id").select("item_id", "size", "window", "words", F.col("place").alias("item_place"), F.col("values").alias("item_values"),
                                                 F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
-    met = _windows(docs, "doc_id", bitmap).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).join(
-        parts, ["window", "part"])
+    met = _windows(docs, "doc_id", bitmap, lengths).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).join(
+        parts, ["window", "words", "part"])
 
     # Windows of one alignment must put one value of the document for each value of the item.
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_values", "values"))))
