@@ -6,11 +6,11 @@ to the blocks next to it, in page order and under the same parent element,
 with capacities that make a change of label dear. The minimum cut is the best
 labelling; content blocks are kept in page order.
 
-The log-odds have two parts. Elements and names that say what they hold
-(``article``, ``nav``, ``class="comments"``) weigh ``MARKED``. The block's
-shape (length, share of links, ending) weighs up to ``SHAPED``, learnt from the
-blocks of about ``SAMPLE`` pages whose mark-up does say it. What mark-up says
-outweighs shape and neighbours together.
+The log-odds have two parts. Elements that say what they hold (``article``,
+``nav``) weigh ``MARKED``, and names that do (``class="comments"``) ``NAMED``.
+The block's shape (length, share of links, ending) weighs up to ``SHAPED``, learnt from the
+blocks of about ``SAMPLE`` pages whose mark-up does say it. What elements say
+outweighs shape and neighbours together; names only hint, and shape outweighs them.
 
 Null and empty pages, and pages without content, have an empty text.
 """
@@ -32,6 +32,7 @@ from salescope.llm.common import text_or_empty
 SAMPLE = 5_000
 # Log-odds of a block whose elements say what it is; capacities between neighbours in the page, and in one parent.
 MARKED = 8.0
+NAMED = 3.0
 SHAPED = 4.0
 NEXT = 0.5
 SIBLING = 1.0
@@ -41,35 +42,47 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = "script|style|template|noscript|iframe|object|svg|math|title|textarea|select|button"
 CONTENT = frozenset("article main".split())
 BOILERPLATE = frozenset("nav footer header aside menu dialog".split())
-CONTENT_NAMES = re.compile(r"\b(?:article|main|content|post|entry|story)(?:[-_]?(?:body|text|content|main))?\b", re.I)
+# Elements that hold the page or its article, whatever their names say of their layout.
+UNNAMED = frozenset("html body main article".split())
+# Whole names of classes, ids and roles.
+CONTENT_NAMES = re.compile(r"(?:article|main|content|post|entry|story)(?:[-_]?(?:body|text|content|main))?", re.I)
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|login|masthead|menu|modal|nav\w*"
-    r"|newsletter|notice|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[-_])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|login|masthead|menu|modal|nav\w*"
+    r"|newsletter|notice|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|articles|banner|bar|box|buttons?|consent|form|icons|items?|links?|list|menu|message|notice|popup|posts|section|share|unit|\d+))?", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b(?:"[^"]*"|'[^']*'|[^>"'])*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)(?:>|\Z)""", re.I | re.S)
 
 
+# Log-odds by mark: boilerplate by element, by name and as part of a form, unknown, content by name and by element.
+WEIGHTS = {-3: -MARKED, -2: -NAMED, -1: -MARKED, 0: 0.0, 1: NAMED, 2: MARKED}
+
+
 class Block(NamedTuple):
     text: str
-    mark: int  # 1 content, below 0 boilerplate, 0 unknown
+    mark: int  # a key of WEIGHTS
     parent: int
     linked: int  # characters within links
 
 
 def _mark(name: str, attributes: str, outer: int) -> int:
     """What an element says about its text. Nothing within boilerplate is content, but an article may stand in a form."""
-    if name in BOILERPLATE:
-        return -2
+    if name in BOILERPLATE or outer == -3:
+        return -3
+    if name == "main":
+        return 2
     if name == "form":
         return min(outer, -1)
-    named = " ".join(filter(None, (x for m in ATTRIBUTE.findall(attributes) for x in m))) if attributes else ""
-    if named and BOILERPLATE_NAMES.search(named):
+    names = " ".join(filter(None, (x for m in ATTRIBUTE.findall(attributes) for x in m))).split() if attributes and name not in UNNAMED else ()
+    content, boilerplate = any(map(CONTENT_NAMES.fullmatch, names)), any(map(BOILERPLATE_NAMES.fullmatch, names))
+    if outer == -2 or boilerplate and not content:
         return -2
-    if outer > -2 and (name in CONTENT or named and CONTENT_NAMES.search(named)):
-        return 1
-    return outer
+    if name in CONTENT:
+        return 2
+    return max(outer, 1) if content and not boilerplate else outer
 
 
 def blocks(page: str) -> list[Block]:
@@ -190,7 +203,7 @@ def _source_side(nodes: list[int], odds: list[float], near: list[dict[int, float
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The content blocks of ``page``, joined by line feeds."""
     found = blocks(page)
-    odds = [MARKED * ((b.mark > 0) - (b.mark < 0)) + min(max(sum(weights.get(x, 0.0) for x in shape(b)), -SHAPED), SHAPED) for b in found]
+    odds = [WEIGHTS[b.mark] + min(max(sum(weights.get(x, 0.0) for x in shape(b)), -SHAPED), SHAPED) for b in found]
     edges = [(i, i + 1, NEXT) for i in range(len(found) - 1)]
     last: dict[int, int] = {}
     for i, block in enumerate(found):
