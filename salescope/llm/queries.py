@@ -5,11 +5,15 @@ Each takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import byte_bpe, exact_index, host_reputation, license_notices, main_text, maxent_model, near_duplicates, site_lines, template_leaks, toxic_passages
-from salescope.llm.common import read_table
+from salescope.llm import (byte_bpe, exact_index, host_reputation, license_notices, main_text, maxent_model, near_duplicates, site_lines,
+                           template_leaks, toxic_passages, vector_codes, web_archives, whitening)
+from salescope.llm.common import read_table, stored
+from salescope.session import run_dir
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
 BLOCKED_URLS = ("net/", "example.com/de/")
@@ -87,3 +91,31 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is to a language model learnt from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
     return maxent_model.score_texts(docs.select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a WARC archive of all pages holds for each of them, read back from the archive."""
+    path = run_dir(spark, "web_archives")
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    return web_archives.payload_facts(web_archives.read_archives(spark, path))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short code of each embedding and its error, also summed by label, with a digest of the codebooks."""
+    coded, codebooks = vector_codes.code_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "vector_codes/coded")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of each embedding, uncorrelated and of variance 1; one row for each of them."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.learn_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    rows = whitening.whiten(vectors, model).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
