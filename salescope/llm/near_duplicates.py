@@ -10,13 +10,15 @@ minimum under them. Similar documents share a child more often than not, others
 soon part. After ``LEVELS`` levels all documents of a node are compared with one
 of them, the hub, and a node whose documents are all connected is finished. In
 the others, the documents outside the largest group are compared with all. If
-they are many, the node branches again first, at most ``STEPS`` times. As
-similar documents follow a common path with a probability that the depth hardly
-lowers, the independent trees together miss about one pair in a million.
+they are many, the node branches again first, at most ``STEPS`` times.
 
-Comparisons start from the share of equal minima, and every link is confirmed
-on the full sets. A large group of near copies costs a few comparisons a
-document, not one for each pair.
+These comparisons use the share of equal minima. Documents that have enough of
+them in common across groups form a family, and within each family the full
+sets are compared, once for all trees. Only links that connect two groups are returned, so
+a large group of near copies gives fewer links than it has documents.
+
+The trees use the same minima, so a pair of exactly ``SIMILARITY`` is missed
+about three times in 100,000, and four times in 1,000 where nodes branch to the end.
 
 Null texts and texts without words have empty sets and no links. Texts of fewer
 words than ``WIDTH`` count as one run.
@@ -24,8 +26,11 @@ words than ``WIDTH`` count as one run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +46,9 @@ TOKENS = 64
 # Levels that a tree grows before its nodes are compared, and how often it grows.
 LEVELS = 3
 STEPS = 3
-# Nodes are compared in blocks of about so many documents.
+# Nodes are compared in blocks of about so many documents, or bytes of their full sets.
 SMALL = 512
+LARGE = 1 << 23
 # Documents outside a node's largest group from which comparing them with all costs more than branching again.
 MANY = 2048
 # Equal minima without which a pair is not looked at: 4.6 standard deviations below what SIMILARITY gives.
@@ -86,14 +92,20 @@ def _features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", features.asNondeterministic()(text_or_empty("text").cast("binary")).alias("f")).select("doc_id", "f.*")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The links among ``pairs`` (a, b), by the full sets."""
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and set of the documents named in ``ids`` (doc_id)."""
     known = WordHashes()
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(data.as_py(), known).tobytes() for data in texts], pa.binary())
 
+    named = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return stored(named.select("doc_id", pack(text_or_empty("text").cast("binary")).alias("set")), "near_duplicates/sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links among ``pairs`` (a, b), by the full sets."""
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -104,13 +116,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.bool_())
 
     pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "near_duplicates/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", pack(text_or_empty("text").cast("binary")).alias("set")), "near_duplicates/sets")
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
     return stored(both.where(linked("set_a", "set_b")).select("a", "b"), "near_duplicates/links")
 
 
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` (doc_id and others) with component, the group that ``links`` connect the document to."""
+    return rows.join(components(links).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def _branch(rows: DataFrame) -> DataFrame:
     """The nodes (node, doc_id) that ``rows`` (node, doc_id, minima) reach after ``LEVELS`` levels of one or two children each."""
     def picked(n: int) -> Column:
@@ -127,50 +143,89 @@ def _alike(x: str, y: str) -> Column:
     return F.aggregate(F.zip_with(x, y, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, same: n + same) >= ALIKE
 
 
-def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
-    """Pairs of documents with many equal minima that are not connected yet, from ``blocks`` (members)."""
-    @F.arrow_udf(PAIRS)
-    def compare(blocks: pa.Array) -> pa.Array:
-        members = blocks.flatten()
-        ids, groups = members.field("doc_id").to_numpy(), members.field("component").to_numpy()
-        least = members.field("minima").flatten().to_numpy().reshape(-1, TOKENS)
-        out, start = [], 0
-        for size in blocks.value_lengths().to_pylist():
-            part = slice(start, start + size)
-            same = (least[part, None] == least[None, part]).sum(2) >= ALIKE
-            a, b = np.nonzero(np.triu(same & (groups[part, None] != groups[None, part])))
-            out.append([{"a": ids[start + i], "b": ids[start + j]} for i, j in zip(a, b, strict=True)])
-            start += size
-        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+def _open_nodes(rows: DataFrame) -> DataFrame:
+    """The nodes among ``rows`` (node, doc_id, component, share) whose documents are not all connected.
 
-    return blocks.select(F.explode(compare("members")).alias("pair")).select("pair.*")
+    Returns node, size, outside (documents outside the largest group), main (that
+    group), and for how many blocks all its documents and those outside are enough.
+    """
+    parts = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("share").alias("share"))
+    largest = F.max(F.struct("n", "component", "share"))
+    return parts.groupBy("node").agg(
+        F.sum("n").alias("size"), (F.sum("n") - largest["n"]).alias("outside"), largest["component"].alias("main"),
+        F.ceil(F.sum("share")).cast("int").alias("all_blocks"), F.ceil(F.sum("share") - largest["share"] + 1e-9).cast("int").alias("outside_blocks")).where("outside > 0")
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
+def _blocks(rows: DataFrame, value: str) -> DataFrame:
     """Blocks (members) in which each document outside its node's largest group meets all others of the node.
 
-    ``rows`` has node, doc_id, component, minima, size, outside (how many are) and main (the largest group).
+    ``rows`` has doc_id, component, ``value`` and the columns of ``_open_nodes``.
     All documents are dealt to some blocks, those outside to others as well, and each two blocks meet.
     """
-    def count(of: str) -> Column:
-        return F.ceil(F.col(of) / SMALL).cast("int")
-
-    def dealt(of: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), count(of)).cast("int")
+    def dealt(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
 
-    def each(of: str) -> Column:
-        return F.sequence(F.lit(0), count(of) - 1)
+    def each(blocks: str) -> Column:
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-    as_member = F.transform(each("outside"), lambda other: F.struct(dealt("size").alias("all"), other.alias("outside")))
-    as_outside = F.transform(each("size"), lambda other: F.struct(other.alias("all"), dealt("outside").alias("outside")))
+    as_member = F.transform(each("outside_blocks"), lambda other: F.struct(dealt("all_blocks").alias("all"), other.alias("outside")))
+    as_outside = F.transform(each("all_blocks"), lambda other: F.struct(other.alias("all"), dealt("outside_blocks").alias("outside")))
     met = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_outside))
-    return rows.select("node", F.explode(met).alias("block"), F.struct("doc_id", "component", "minima").alias("member")).groupBy(
+    return rows.select("node", F.explode(met).alias("block"), F.struct("doc_id", "component", F.col(value).alias("value")).alias("member")).groupBy(
         "node", "block").agg(F.collect_list("member").alias("members"))
 
 
+def _compared(blocks: DataFrame, compare: Callable[[np.ndarray, np.ndarray, pa.Array], list[tuple[int, int]]]) -> DataFrame:
+    """The pairs (a, b) that ``compare`` gives for ids, groups and values of each of ``blocks`` (members)."""
+    @F.arrow_udf(PAIRS)
+    def pairs(blocks: pa.Array) -> pa.Array:
+        out = []
+        for members in blocks:
+            ids, groups, values = members.values.flatten()
+            ids = ids.to_numpy()
+            out.append([{"a": ids[i], "b": ids[j]} for i, j in compare(ids, groups.to_numpy(), values)])
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return blocks.select(F.explode(pairs("members")).alias("pair")).select("pair.*")
+
+
+def relatives(ids: np.ndarray, groups: np.ndarray, values: pa.Array) -> list[tuple[int, int]]:
+    """Pairs that connect all documents with many equal minima in other groups, at most one for each document."""
+    least = values.flatten().to_numpy().reshape(-1, TOKENS)
+    alike = ((least[:, None] == least).sum(2) >= ALIKE) & (groups[:, None] != groups)
+    family, out = np.arange(len(ids)), []
+    for i in range(len(ids)):
+        for other in np.unique(family[alike[i]]):
+            if other != family[i]:
+                out.append((i, int(other)))
+                family[family == other] = family[i]
+    return out
+
+
+def connecting_links(ids: np.ndarray, groups: np.ndarray, values: pa.Array) -> list[tuple[int, int]]:
+    """Links on the full sets that connect all groups which any link connects, each joining two groups."""
+    sizes = pc.binary_length(values).to_numpy().astype(np.int64) // 8
+    _, shingle = np.unique(np.frombuffer(b"".join(values.to_pylist()), np.uint64), return_inverse=True)
+    starts, groups, out = np.cumsum(sizes) - sizes, groups.copy(), []
+    names, members = np.unique(groups, return_counts=True)
+    has = np.zeros(len(shingle), bool)
+    # One end of each link between groups is outside the largest.
+    for i in np.nonzero(groups != names[members.argmax()])[0]:
+        own = shingle[starts[i] : starts[i] + sizes[i]]
+        has[own] = True
+        both = np.add.reduceat(has[shingle], starts, dtype=np.int64)
+        has[own] = False
+        for j in np.nonzero(both >= SIMILARITY * (sizes[i] + sizes - both))[0]:
+            if groups[i] != groups[j]:
+                out.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return out
+
+
 def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that connect all near duplicates among ``sets`` (doc_id, minima)."""
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    none = docs.sparkSession.createDataFrame([], "a long, b long")
+    links, related = none, none
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
     rows = stored(_branch(sets.select("doc_id", "minima", roots.alias("node"))), "near_duplicates/rows")
     for step in range(1, STEPS + 1):
@@ -182,21 +237,22 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         # First one hub for each document, the smallest, which connects most of them.
         to_hub = members.where("alike and doc_id != hub").groupBy("doc_id").agg(F.min("hub").alias("hub")).toDF("a", "b")
         links = stored(links.unionByName(_confirmed(to_hub, docs)), "near_duplicates/all_links")
-        groups = components(links).withColumnRenamed("id", "doc_id")
-        grouped = stored(members.select("node", "doc_id").join(groups, "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")), "near_duplicates/grouped")
+        grouped = stored(_grouped(members.select("node", "doc_id"), links).withColumn("share", F.lit(1 / SMALL)), "near_duplicates/grouped")
 
         # Then the nodes that are not connected yet.
-        parts = grouped.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-        largest = F.max(F.struct("n", "component"))
-        open_ = parts.groupBy("node").agg(F.sum("n").alias("size"), (F.sum("n") - largest["n"]).alias("outside"), largest["component"].alias("main")).where("outside > 0")
-        apart = stored(join_with_hot_keys(grouped, stored(open_, "near_duplicates/open"), "node", "size", grouped.count()).join(sets, "doc_id"), "near_duplicates/apart")
+        open_ = stored(_open_nodes(grouped), "near_duplicates/open")
+        apart = stored(join_with_hot_keys(grouped, open_, "node", "size", grouped.count()).join(sets, "doc_id"), "near_duplicates/apart")
         grows = (F.col("outside") > MANY) & F.lit(step < STEPS)
-        links = stored(links.unionByName(_confirmed(_pairs_in_blocks(_blocks(apart.where(~grows))), docs)), "near_duplicates/all_links")
+        related = stored(related.unionByName(_compared(_blocks(apart.where(~grows), "minima"), relatives)), "near_duplicates/related")
         if apart.where(grows).isEmpty():
             break
         rows = stored(_branch(apart.where(grows)), "near_duplicates/rows")
-    return links
+
+    # The trees show the same relatives many times; their full sets are compared once.
+    families = _grouped(components(related).toDF("doc_id", "node"), links)
+    families = stored(families.join(_full_sets(docs, families), "doc_id").withColumn("share", 1 / SMALL + F.octet_length("set") / LARGE), "near_duplicates/families")
+    members = join_with_hot_keys(families, _open_nodes(families), "node", "size", families.count())
+    return stored(links.unionByName(_compared(_blocks(members, "set"), connecting_links)), "near_duplicates/all_links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
