@@ -14,7 +14,9 @@ chunks are taken out of their frames. A record that lacks a part or whose
 payload doesn't fit its digest is returned with ``intact`` false.
 
 Null html counts as empty and a null url is left out. Rows with null or
-repeated page ids are stored like all others, each as a record of its own.
+repeated page ids are stored like all others, each as a record of its own;
+equal rows are equal records, and an archive that holds a record several times
+gives it as often.
 """
 
 from __future__ import annotations
@@ -82,10 +84,14 @@ def record(block: bytes, **fields: object) -> bytes:
     return b"WARC/1.1\r\n%bContent-Length: %d%b%b" % (head.encode(), len(block), END, block)
 
 
+def page_record_id(page_id: int | None, url: str | None, digest: str) -> str:
+    """The same for the same page each time, so that a task that runs again writes the same record."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {digest} {url}').urn}>"
+
+
 def response_records(payload: bytes, record_id: str, **fields: object) -> Iterator[bytes]:
     """The response record of a page and, if it is long, its continuations."""
     block = HTTP_HEAD + END + chunked(payload)
-    fields |= {"digest": digest_of(payload)}
     if len(block) <= SEGMENT:
         yield record(block, record_type="response", record_id=record_id, **fields)
         return
@@ -99,23 +105,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to gzip archives in the new folder ``path``."""
     payload = text_or_empty("html").cast("binary")
     # Control characters would end a header line; urls have none unless they are damaged.
-    url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
-    rows = stored(pages.select("page_id", url.alias("url"), payload.alias("payload"), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")).alias("record_id"),
-                               F.when(F.octet_length(payload) >= REVISIT, F.concat(F.sha1(payload), F.hex(F.xxhash64(payload)))).alias("same")), "web_archives/pages")
-    shared = rows.where("same is not null").groupBy("same").agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("url"), payload.alias("payload"),
+                        F.when(F.octet_length(payload) >= REVISIT, F.concat(F.sha1(payload), F.hex(F.xxhash64(payload)))).alias("same"))
+    shared = rows.where("same is not null").groupBy("same").agg(F.max(F.struct("page_id", "url")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for page_id, url, payload, record_id, first in zip(*batch.columns, strict=True):
-                fields = {"record_id": record_id.as_py(), "url": url.as_py(), "page_id": page_id.as_py()}
-                if first.as_py() in (None, fields["record_id"]):
-                    out += response_records(payload.as_py(), **fields)
+            for page_id, url, payload, first in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+                fields = {"page_id": page_id, "url": url, "digest": digest_of(payload)}
+                fields["record_id"] = page_record_id(**fields)
+                if first in (None, {"page_id": page_id, "url": url}):
+                    out += response_records(payload, **fields)
                 else:
-                    out.append(record(b"", record_type="revisit", refers_to=first.as_py(), digest=digest_of(payload.as_py()), **fields))
+                    out.append(record(b"", record_type="revisit", refers_to=page_record_id(digest=fields["digest"], **first), **fields))
             yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
 
-    rows = rows.join(shared, "same", "left").select("page_id", "url", "payload", "record_id", "first")
+    rows = rows.join(shared, "same", "left").select("page_id", "url", "payload", "first")
     # Spark writes strings as the bytes they hold, and the end of a record after each.
     rows.mapInArrow(render, "record binary").select(F.col("record").cast("string")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
@@ -185,7 +191,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     single = records.where("segment is null").select(*kept, F.array("block").alias("blocks"), F.col("length").alias("total"))
     # Most records are whole; only the parts of long ones are shuffled.
     parts = records.where("segment is not null").groupBy(F.coalesce("origin", "record_id").alias("of")).agg(
-        F.min_by(F.struct(*kept), "segment").alias("start"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"))
+        F.min_by(F.struct(*kept), "segment").alias("start"), F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"),
+        F.greatest(F.count_if(F.col("segment") == 1), F.lit(1)).alias("times")).withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
     joined = single.unionByName(parts.select("start.*", F.col("parts.block").alias("blocks"), "total"))
     opened = joined.withColumn("message", F.when(F.col("record_type") != "revisit", _message(F.col("blocks"), F.col("total"), F.col("digest"))))
     return opened.select(*kept, "message.payload", F.coalesce("message.whole", F.lit(True)).alias("intact"))
@@ -199,7 +206,7 @@ def payload_facts(records: DataFrame) -> DataFrame:
     facts = stored(records.select("record_id", "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
                                   "record_type", "refers_to", "intact"), "web_archives/facts")
     responses = facts.where("record_type != 'revisit'")
-    originals = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), "payload_bytes", "payload_digest", "intact")
+    originals = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), "payload_bytes", "payload_digest", "intact").dropDuplicates(["refers_to"])
     revisits = facts.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(originals, "refers_to", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
     return responses.select(*columns, F.lit(None).cast("long").alias("refers_to"), "intact").unionByName(

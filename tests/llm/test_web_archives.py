@@ -19,17 +19,14 @@ def test_round_trip(spark, scratch):
     records = web_archives.read_archives(spark, path).collect()
     stored = [(r.page_id, bytes(r.payload).decode()) for r in records if r.record_type == "response"]
     shared = [(None, COPY), (5, COPY), (7, COPY)]
-    repeated = (13, LONG[::-1])  # the one of its two rows that is kept depends on their record ids
     expected = [(i, html or "") for i, _, html in PAGES if (i, html) not in shared]
-    expected.remove(repeated)
     assert sorted(stored) == sorted(expected) and all(r.intact for r in records)
     assert {r.url for r in records if r.page_id == 4} == {"http://b.example.com/x%20%20y"}
 
     facts = web_archives.payload_facts(web_archives.read_archives(spark, path)).collect()
     kept = {5: 9, 7: 9, None: 9}
-    expected = [(str(i), len((html or "").encode()), hashlib.sha1((html or "").encode()).hexdigest(), kept.get(i)) for i, _, html in PAGES if i != 13]
-    assert sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.refers_to) for r in facts if r.page_id != 13) == sorted(expected)
-    assert sorted((r.record_type, r.refers_to) for r in facts if r.page_id == 13) == [("response", None), ("revisit", 13)]
+    expected = [(str(i), len((html or "").encode()), hashlib.sha1((html or "").encode()).hexdigest(), kept.get(i)) for i, _, html in PAGES]
+    assert sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.refers_to) for r in facts) == sorted(expected)
 
 
 def test_records_of_other_writers_and_missing_parts(spark, scratch):
