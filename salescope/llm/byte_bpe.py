@@ -16,22 +16,23 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from salescope.llm.common import text_or_empty
+from salescope.llm.word_hashes import Remembered
 
 # How the vocabulary's texts are cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Splits that a task remembers; then it starts anew.
-REMEMBERED = 500_000
+# Texts that are coded before their result is passed on.
+TEXTS = 256
 # Byte b stands as the letter U+0100 + b.
 LETTERS = {b: 0x100 + b for b in range(256)}
 
@@ -72,7 +73,7 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, identity)
 
 
-class ByteBpe(dict):
+class ByteBpe(Remembered):
     """Packed token ids by pre-token, filled as pre-tokens occur."""
 
     def __init__(self, ranks: bytes):
@@ -83,13 +84,9 @@ class ByteBpe(dict):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model([t for _, t in pairs]))
         self.split = regex.compile(SPLIT).findall
 
-    def __missing__(self, piece: str) -> bytes:
+    def compute(self, piece: str) -> bytes:
         data = piece.encode()
-        ids = self.known.get(data) or b"".join(map(self.packed.__getitem__, self.model.encode(as_letters(data))))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
-        return ids
+        return self.known.get(data) or b"".join(map(self.packed.__getitem__, self.model.encode(as_letters(data))))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
@@ -103,28 +100,15 @@ def _coder(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
-def token_ids(text: Column, ranks: bytes) -> Column:
-    """The packed token ids of ``text``."""
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(ranks)
-        return pa.array(map(coder.encode, texts.to_pylist()), pa.binary())
-
-    return encode.asNondeterministic()(text_or_empty(text))  # so that Spark encodes once, however often it is read
-
-
-def decoded(ids: Column, ranks: bytes) -> Column:
-    """The text bytes that packed token ids stand for."""
-    @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        coder = _coder(ranks)
-        return pa.array(map(coder.decode, packed.to_pylist()), pa.binary())
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """doc_id, n_tokens, token_ids and the text bytes decoded from them, for each row of ``docs``."""
-    encoded = docs.where("doc_id is not null").select("doc_id", token_ids(F.col("text"), ranks).alias("token_ids"))
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-                          decoded(F.col("token_ids"), ranks).alias("decoded"))
+    """doc_id, n_tokens, token_ids and the text bytes decoded from them, for each row of ``docs`` (doc_id, text), null ids included."""
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(ranks)
+        for batch in batches:
+            for part in (batch.slice(start, TEXTS) for start in range(0, len(batch), TEXTS)):
+                packed = [coder.encode(text.as_py()) for text in part["text"]]
+                yield pa.record_batch([part["doc_id"], pa.array([len(ids) // 4 for ids in packed], pa.int64()), pa.array(packed, pa.binary()),
+                                       pa.array(map(coder.decode, packed), pa.binary())], ["doc_id", "n_tokens", "token_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(code, f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")

@@ -4,14 +4,14 @@ Each token's probability is that of its class, given what precedes it, times
 that of the word within its class. Classes are the most frequent words, one
 each, and clusters of word endings that keep the same company: k-means over how
 often each ending is followed by which. The class factor is a softmax over
-hashed features: the classes of the last two words, the last word, and the one
-before it (a skip). Its weights are trained in
+hashed features: the classes of the last two words, the last word, the last two
+words together, and the one before the last (a skip). Its weights are trained in
 ``ROUNDS`` rounds. In each, every task makes gradient steps over its part of the
 training texts, and the results are averaged for each feature by how often
 tasks met it. The word factor, and the unigram score given beside the model's,
 come from exact counts over all training texts.
 
-The counts grow with the corpus. The ``TABLE`` most frequent words are looked up
+The counts grow with the corpus. The most frequent words, up to ``TABLE``, are looked up
 within tasks; all others are joined with the counts by word.
 
 Tokens are words without white space, A-Z as a-z, and one end for each text.
@@ -25,11 +25,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.common import stored, text_or_empty
-from salescope.llm.word_hashes import WordHashes, mixed
+from salescope.llm.word_hashes import FACTOR, hash_words, mixed
 
 FREQUENT = 32
 CLUSTERS = 32
@@ -44,6 +45,8 @@ ROUNDS = 2
 RATE = 0.15
 # Tokens in a gradient step or scored at once.
 STEP = 8192
+# Tasks add up their weights in so many groups.
+GROUPS = 64
 # Words looked up within tasks: 4 MB.
 TABLE = 1 << 18
 END = np.uint64(0)
@@ -56,14 +59,10 @@ SCORES = ("struct<n_tokens: long, class_score: double, n_known: long, base: doub
           "rare: array<struct<token: long, n: long>>>")
 
 
-class Words(WordHashes):
-    """Hashes of words in UTF-8 whose lowest bits are their ending."""
-
-    def hash(self, word: bytes) -> int:
-        return super().hash(word) & ~(ENDINGS - 1) | super().hash(word[-ENDING_BYTES:]) % ENDINGS
-
-    def tokens(self, data: bytes) -> np.ndarray:
-        return np.append(self.array(data.lower().split()), END)
+def tokens_of(data: bytes) -> np.ndarray:
+    """The hash of each word of a text in UTF-8, with its ending in the lowest bits, and the end."""
+    words, endings = hash_words(data, ENDING_BYTES)
+    return np.append(words & ~np.uint64(ENDINGS - 1) | endings % np.uint64(ENDINGS), END)
 
 
 class Vocabulary(NamedTuple):
@@ -93,8 +92,9 @@ def _features(tokens: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.
 
     last, class_last = before(tokens, END), before(classes, FREQUENT)
     hashed = np.uint64(FEATURES - CLASSES**2)
-    one, skip = mixed(last) % hashed, mixed(before(last, END) + np.uint64(1)) % hashed
-    return np.stack([class_last * CLASSES + before(class_last, FREQUENT), CLASSES**2 + one.astype(np.int64), CLASSES**2 + skip.astype(np.int64)]).astype(np.uint16)
+    skipped = before(last, END)
+    words = np.stack([mixed(last), mixed(last * FACTOR + skipped), mixed(skipped + np.uint64(1))]) % hashed
+    return np.vstack([class_last * CLASSES + before(class_last, FREQUENT), CLASSES**2 + words.astype(np.int64)]).astype(np.uint16)
 
 
 def _exponents(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -111,9 +111,9 @@ def class_scores(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) ->
     return exponents[np.arange(len(classes)), classes] - np.log(np.exp(exponents) @ ONES)
 
 
-def _joined(texts: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray]:
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all ``texts`` in a row, and where each text begins."""
-    each = [known.tokens(data.as_py()) for data in texts]
+    each = [tokens_of(data.as_py()) for data in texts]
     starts = np.cumsum([0, *map(len, each)])[:-1]
     return np.concatenate([*each, np.zeros(0, np.uint64)]), starts
 
@@ -121,9 +121,8 @@ def _joined(texts: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray]:
 def _count(texts: DataFrame) -> DataFrame:
     """How often each token occurs in ``texts`` (text), and each ending before each kind of ending: pair, key, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Words()
         for batch in batches:
-            tokens = _joined(batch["text"], known)[0]
+            tokens = _joined(batch["text"])[0]
             endings = tokens % np.uint64(ENDINGS)
             for pair, keys in ((False, tokens), (True, endings[:-1] * np.uint64(FOLLOWING) + endings[1:] % np.uint64(FOLLOWING))):
                 found, n = np.unique(keys, return_counts=True)
@@ -156,7 +155,13 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     cluster = FREQUENT + cluster_endings(followed.reshape(ENDINGS, FOLLOWING))
 
     counts = counted.where("not pair")
-    top = counts.orderBy(F.desc("n"), "key").limit(TABLE).toPandas()
+    # The least count that at most TABLE words reach, from how many words have each count, to the eighth of a power of two.
+    size = F.floor(F.log2("n") * 8)
+    held, least = 0, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # at most 512 rows
+        held += row["count"]
+        least = least if held <= TABLE else max(least, row["size"] + 1)
+    top = counts.where(size >= least).toPandas().sort_values(["n", "key"], ascending=[False, True])
     tokens, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(tokens)
     known = Vocabulary(cluster, np.sort(tokens[:FREQUENT]), tokens[order], n[order], np.zeros(CLASSES), np.zeros(CLASSES), 0, 0)
@@ -174,10 +179,10 @@ def _train(texts: DataFrame, known: Vocabulary, weights: np.ndarray) -> np.ndarr
     part = 512  # features whose weights travel in one row
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own = Words(), weights.copy()
+        own = weights.copy()
         squares, met = np.full(FEATURES, 1e-3, np.float32), np.zeros(FEATURES, np.float32)
         for batch in batches:
-            tokens, starts = _joined(batch["text"], words)
+            tokens, starts = _joined(batch["text"])
             classes = known.classes(tokens)
             rows = _features(tokens, classes, starts)
             for at in range(0, len(tokens), STEP):
@@ -194,22 +199,26 @@ def _train(texts: DataFrame, known: Vocabulary, weights: np.ndarray) -> np.ndarr
                     step = total * (RATE / np.sqrt(n * squares[which], dtype=np.float32))[:, None]
                     own[which] = (own[which] - step).clip(-BOUND, BOUND)
                     met[which] += n
+        some = TaskContext.get().partitionId() % GROUPS
         for start in range(0, FEATURES if met.any() else 0, part):
             n = met[start : start + part, None]
-            yield pa.RecordBatch.from_pydict({"part": [start], "sums": [(own[start : start + part] * n).tobytes()], "met": [n.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": [start], "some": [some], "sums": [(own[start : start + part] * n).tobytes()], "met": [n.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list[np.ndarray]] = {}
+        sums: dict[tuple[int, int], list[np.ndarray]] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 values = [np.frombuffer(row["sums"], np.float32).astype(np.float64), np.frombuffer(row["met"], np.float32).astype(np.float64)]
-                sums[row["part"]] = [a + b for a, b in zip(sums.get(row["part"], (0.0, 0.0)), values, strict=True)]
-        for start, (total, met) in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": [start], "sums": [total.astype(np.float32).tobytes()], "met": [met.astype(np.float32).tobytes()]})
+                key = row["part"], row["some"]
+                sums[key] = [a + b for a, b in zip(sums.get(key, (0.0, 0.0)), values, strict=True)]
+        for (start, some), (total, met) in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": [start], "some": [some], "sums": [total.astype(np.float32).tobytes()], "met": [met.astype(np.float32).tobytes()]})
 
-    kind = "part long, sums binary, met binary"
+    kind = "part long, some long, sums binary, met binary"
     out = weights.copy()
-    for row in texts.mapInArrow(steps, kind).repartition(FEATURES // part, "part").mapInArrow(add, kind).collect():  # one weight matrix
+    # The results of some tasks are added first, then those sums.
+    added = texts.mapInArrow(steps, kind).repartition("part", "some").mapInArrow(add, kind).withColumn("some", F.lit(0).cast("long"))
+    for row in added.repartition(FEATURES // part, "part").mapInArrow(add, kind).collect():  # one weight matrix
         met = np.frombuffer(row.met, np.float32)
         mean = np.frombuffer(row.sums, np.float32).reshape(part, CLASSES) / np.maximum(met, 1)[:, None]
         out[row.part : row.part + part] = np.where(met[:, None] > 0, mean, out[row.part : row.part + part])
@@ -236,8 +245,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(SCORES)
     def score(texts: pa.Array) -> pa.Array:
-        words = Words()
-        tokens, starts = _joined(texts, words)
+        tokens, starts = _joined(texts)
         classes = known.classes(tokens)
         rows = _features(tokens, classes, starts)
         of_class = np.concatenate([class_scores(weights, rows[:, at : at + STEP], classes[at : at + STEP])

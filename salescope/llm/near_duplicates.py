@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.common import join_with_hot_keys, stored, text_or_empty
 from salescope.llm.components import components
-from salescope.llm.word_hashes import WordHashes, runs
+from salescope.llm.word_hashes import hash_words, runs
 
 WIDTH = 5
 SIMILARITY = 0.75
@@ -59,9 +59,9 @@ PAIRS = "array<struct<a: long, b: long>>"
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(data: bytes, known: WordHashes) -> np.ndarray:
+def shingles(data: bytes) -> np.ndarray:
     """The sorted distinct runs of words of a text in UTF-8, as hashes. A-Z count as a-z."""
-    words = known.array(data.lower().split())  # of bytes: only A-Z and only the ASCII white space
+    words, _ = hash_words(data)
     if 0 < len(words) < WIDTH:
         return runs(words, len(words)) + np.uint64(len(words))
     return np.unique(runs(words, WIDTH))
@@ -76,13 +76,11 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    known = WordHashes()
-
     @F.arrow_udf(FEATURES)
     def features(texts: pa.Array) -> pa.Array:
         sizes, keys, least = [], [], []
         for data in texts:
-            found = shingles(data.as_py(), known)
+            found = shingles(data.as_py())
             sizes.append(len(found))
             keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             least.append(minima(found) if len(found) else None)
@@ -94,11 +92,9 @@ def _features(docs: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """doc_id and set of the documents named in ``ids`` (doc_id)."""
-    known = WordHashes()
-
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(data.as_py(), known).tobytes() for data in texts], pa.binary())
+        return pa.array([shingles(data.as_py()).tobytes() for data in texts], pa.binary())
 
     named = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return stored(named.select("doc_id", pack(text_or_empty("text").cast("binary")).alias("set")), "near_duplicates/sets")

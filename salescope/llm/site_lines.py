@@ -66,8 +66,8 @@ def remove_shared_lines(docs: DataFrame, site: str, min_sites: int = MIN_SITES)
     @F.arrow_udf("string")
     def without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         out = []
-        for text, cut in zip(texts.to_pylist(), cuts.to_pylist(), strict=True):
-            gone = set(cut or ())
+        for text, cut in zip(texts, cuts, strict=True):
+            text, gone = text.as_py(), set(cut.as_py() or ())
             out.append(text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
         return pa.array(out, pa.string())
 

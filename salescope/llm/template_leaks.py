@@ -47,15 +47,15 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS = 1, 2, 4, 8
 WINDOWS = "array<struct<window: long, place: int, values: array<string>, words: int>>"
 # What words without letters and digits are hashed as.
-NO_WORD = np.uint64(WordHashes().hash("") & ~15)
+NO_WORD = np.uint64(WordHashes().compute("") & ~15)
 
 
 class TemplateWords(WordHashes):
-    def hash(self, word: str) -> int:
+    def compute(self, word: str) -> int:
         bare = EDGES.sub("", word)
         marks = (IS_NUMBER * bool(NUMBER.fullmatch(word)) | IS_UNIT * (bare.lower() in UNITS)
                  | IS_CAPITAL * (bare[:1].isupper() and bare != bare.upper()) | ENDS * (word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))))
-        return super().hash(bare.lower()) & ~15 | marks
+        return super().compute(bare.lower()) & ~15 | marks
 
 
 def template(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +127,7 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, lengths: Sequ
     @F.arrow_udf(WINDOWS)
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("values", pa.list_(pa.string())), ("words", pa.int32())]))
-        return pa.array([find_windows(text, known, bitmap, lengths) for text in texts.to_pylist()], kind)
+        return pa.array([find_windows(text.as_py(), known, bitmap, lengths) for text in texts], kind)
 
     return rows.where(F.col(key).isNotNull()).select(key, F.explode(find(text_or_empty("text"))).alias("w")).select(key, "w.*")
 

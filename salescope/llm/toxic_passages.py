@@ -129,7 +129,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The score (0 to 1) of ``text`` and its significant passages (start, end, score)."""
     @F.arrow_udf(RESULT)
     def scan(texts: pa.Array) -> pa.Array:
-        found = (find_passages(text, model) for text in texts.to_pylist())
+        found = (find_passages(text.as_py(), model) for text in texts)
         return pa.array([{"score": score, "passages": passages} for score, passages in found], pa.struct([
             ("score", pa.float64()), ("passages", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
 

@@ -38,7 +38,7 @@ def test_near_duplicates(docs):
 def test_byte_bpe_round_trip(docs):
     found = byte_bpe.encode_documents(docs, byte_bpe.read_ranks()).collect()
     texts = {row[0]: row[1] or "" for row in ROWS}
-    assert len(found) in (0, len(ROWS) - 1)
+    assert len(found) in (0, len(ROWS))
     assert all(bytes(r.decoded).decode() == texts[r.doc_id] and r.n_tokens * 4 == len(r.token_ids) for r in found)
 
 
@@ -82,4 +82,4 @@ def test_pipeline(docs, spark, tmp_path):
     whole.write.parquet(f"{tmp_path}/documents.parquet")
     docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select(F.lit(1).alias("item_id"), F.lit(None).cast("string").alias("text")).write.parquet(f"{tmp_path}/benchmark.parquet")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} in (set(), {1, 2, 3, 5, 7, 9, 10}, {1, 2, 3, 7, 9, 10})
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} in (set(), {None, 1, 2, 3, 7, 9, 10})
