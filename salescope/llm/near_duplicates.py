@@ -186,16 +186,19 @@ def _compared(blocks: DataFrame, compare: Callable[[np.ndarray, np.ndarray, pa.A
 
 
 def relatives(ids: np.ndarray, groups: np.ndarray, values: pa.Array) -> list[tuple[int, int]]:
-    """Pairs that connect all documents with many equal minima in other groups, at most one for each document."""
+    """Pairs that connect all documents with many equal minima in other groups: each with the smallest id that it is connected to.
+
+    Other nodes with these documents mostly give the same pairs, so that they add up to few.
+    """
     least = values.flatten().to_numpy().reshape(-1, TOKENS)
     alike = ((least[:, None] == least).sum(2) >= ALIKE) & (groups[:, None] != groups)
-    family, out = np.arange(len(ids)), []
-    for i in range(len(ids)):
-        for other in np.unique(family[alike[i]]):
-            if other != family[i]:
-                out.append((i, int(other)))
-                family[family == other] = family[i]
-    return out
+    order = np.argsort(ids)
+    family = np.empty(len(ids), np.int64)  # the place in ``order`` of the first member
+    family[order] = np.arange(len(ids))
+    for i in order:
+        own = np.append(family[alike[i]], family[i])
+        family[np.isin(family, own)] = own.min()
+    return [(i, order[first]) for i, first in enumerate(family) if order[first] != i]
 
 
 def connecting_links(ids: np.ndarray, groups: np.ndarray, values: pa.Array) -> list[tuple[int, int]]:
@@ -227,7 +230,7 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     for step in range(1, STEPS + 1):
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("hub")).where("size > 1")
         nodes = stored(nodes.join(sets.select(F.col("doc_id").alias("hub"), F.col("minima").alias("hub_minima")), "hub"), "near_duplicates/nodes")
-        members = stored(join_with_hot_keys(rows, nodes, "node", "size", rows.count()).join(sets, "doc_id").select(
+        members = stored(rows.join(nodes, "node").join(sets, "doc_id").select(
             "node", "doc_id", "hub", _alike("minima", "hub_minima").alias("alike")), "near_duplicates/members")
 
         # First one hub for each document, the smallest, which connects most of them.
@@ -237,7 +240,7 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
 
         # Then the nodes that are not connected yet.
         open_ = stored(_open_nodes(grouped), "near_duplicates/open")
-        apart = stored(join_with_hot_keys(grouped, open_, "node", "size", grouped.count()).join(sets, "doc_id"), "near_duplicates/apart")
+        apart = stored(grouped.join(open_, "node").join(sets, "doc_id"), "near_duplicates/apart")
         grows = (F.col("outside") > MANY) & F.lit(step < STEPS)
         related = stored(related.unionByName(_compared(_blocks(apart.where(~grows), "minima"), relatives)), "near_duplicates/related")
         if apart.where(grows).isEmpty():
@@ -247,7 +250,7 @@ def _links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     # The trees show the same relatives many times; their full sets are compared once.
     families = _grouped(components(related).toDF("doc_id", "node"), links)
     families = stored(families.join(_full_sets(docs, families), "doc_id").withColumn("share", 1 / SMALL + F.octet_length("set") / LARGE), "near_duplicates/families")
-    members = join_with_hot_keys(families, _open_nodes(families), "node", "size", families.count())
+    members = families.join(_open_nodes(families), "node")
     return stored(links.unionByName(_compared(_blocks(members, "set"), connecting_links)), "near_duplicates/all_links")
 
 
