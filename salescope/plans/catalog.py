@@ -6,11 +6,11 @@ so they are run through ``salescope.streaming.jobs`` directly.
 
 from __future__ import annotations
 
-from salescope.plans import (analyses, baskets, changes, cleaning, customers, estimates,
+from salescope.plans import (analyses, baskets, campaigns, changes, cleaning, customers, drivers, estimates,
                              incremental, models, pipeline, products, quality, reporting, star,
                              timeseries)
 
-_MODULES = (analyses, baskets, changes, cleaning, customers, estimates, incremental, models,
+_MODULES = (analyses, baskets, campaigns, drivers, changes, cleaning, customers, estimates, incremental, models,
             pipeline, products, quality, reporting, star, timeseries)
 
 JOB_NAMES = (
@@ -41,6 +41,8 @@ JOB_NAMES = (
     "line_pricing_measures", "fact_sales_view", "dim_customer_view", "dim_product_view",
     "dim_date_view", "star_sales_model", "revenue_monthly_view", "product_performance_view",
     "customer_kpi_view",
+    "campaign_discount_attribution", "campaign_volume_uplift", "segment_revenue_as_sold",
+    "list_price_change_impact", "revenue_change_bridge", "revenue_anomaly_drivers",
     "raw_landing", "sales_enriched_build", "reporting_publish", "dim_customer_export",
     "dim_date_export", "end_to_end_refresh",
 )

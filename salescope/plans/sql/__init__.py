@@ -5,7 +5,8 @@ source tables (as views named after them), independent of the Spark plan
 that computes it. Two placeholders keep the files short:
 
 * ``{{sales_enriched}}`` inlines ``sales_enriched.sql`` (the enriched lines),
-  and ``{{fact_sales}}``, ``{{dim_date}}`` and ``{{star}}`` the star model's parts;
+  and ``{{fact_sales}}``, ``{{dim_date}}`` and ``{{star}}`` the star model's parts,
+  ``{{customer_dim_history}}`` and ``{{monthly_revenue_anomalies}}`` those results;
 * ``{{ratio:NUM|DEN}}`` is ``round(NUM / DEN, 2)`` with halves away from zero,
   computed in exact integer arithmetic on cents, null when DEN is 0 or null.
 """
@@ -29,6 +30,8 @@ def _ratio_sql(num: str, den: str) -> str:
 
 
 def expand(text: str) -> str:
+    for other in ("customer_dim_history", "monthly_revenue_anomalies"):
+        text = text.replace(f"{{{{{other}}}}}", load_raw(other))
     text = text.replace("{{star}}", load_raw("_star"))
     text = text.replace("{{fact_sales}}", load_raw("_fact_sales"))
     text = text.replace("{{dim_date}}", load_raw("_dim_date"))

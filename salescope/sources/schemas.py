@@ -107,7 +107,19 @@ SUPPLY_COSTS = T.StructType([
     T.StructField("p_partkey", T.LongType()), T.StructField("s_suppkey", T.LongType()),
     T.StructField("supply_cost", T.DecimalType(12, 2))])
 
+LIST_PRICES = T.StructType([
+    T.StructField("p_partkey", T.LongType()), T.StructField("valid_from", T.DateType()),
+    T.StructField("list_price", T.DecimalType(12, 2))])
+
+PROMOTION_CALENDAR = T.StructType([
+    T.StructField("campaign_id", T.LongType()), T.StructField("campaign_name", T.StringType()),
+    T.StructField("p_partkey", T.LongType()), T.StructField("p_type", T.StringType()),
+    T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
+    T.StructField("planned_rate", T.DecimalType(12, 2))])
+
 SCHEMAS = {
+    "list_prices": LIST_PRICES,
+    "promotion_calendar": PROMOTION_CALENDAR,
     "supply_costs": SUPPLY_COSTS,
     "raw_orders": RAW_ORDERS,
     "raw_lineitems": RAW_LINEITEMS,

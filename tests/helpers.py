@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 
 TABLES = ("raw_orders", "raw_lineitems", "raw_customers", "raw_products",
-          "customer_updates", "order_status_events", "order_upload_rows", "supply_costs")
+          "customer_updates", "order_status_events", "order_upload_rows", "supply_costs",
+          "list_prices", "promotion_calendar")
 
 
 def data_dir(scale: str) -> str:
