@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,7 @@ from pyspark.sql import types as T
 from salescope.plans import analyses
 from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales, layout_writer, sales_from
 from salescope.plans.quality import quality_report
-from salescope.plans.reporting import customer_kpis, product_performance, revenue_monthly
-from salescope.plans.star import dim_customer, dim_date, dim_product, fact_sales
+from salescope.plans.star import dim_customer, dim_date
 from salescope.sources.csv_export import export_csv, ingest_csv, read_csv
 from salescope.sources.tables import SourceTables
 from salescope.sources.warehouse import Warehouse
@@ -100,54 +100,30 @@ def store_staging(sales: DataFrame, wh: Warehouse) -> DataFrame:
     return wh.table("staging", "sales_enriched").select(*SALES_COLUMNS)
 
 
-def publish(wh: Warehouse) -> DataFrame:
-    """Publish the four star relations (from the raw layer) and the three
-    aggregate relations (from the stored staging table) in the reporting layer,
-    replacing earlier ones; returns each relation's row count as queried by name.
+# The relations that reporting tools read, in the order of publication.
+VIEWS = ("fact_sales", "dim_customer", "dim_product", "dim_date", "vw_revenue_monthly", "vw_product_performance", "vw_customer_kpi")
+
 
-    Relations are materialized tables: a Parquet catalog cannot hold views
-    defined by DataFrame code, and a published table gives reporting tools a
-    stable, fast read. Re-running the publish refreshes them.
+def create_views(wh: Warehouse) -> None:
+    """Define the reporting views in the catalog, replacing earlier relations of these names.
+
+    The star views read the raw layer and the aggregate ones the stored staging
+    table, each time they are queried, so they show new rows without another publication.
     """
     wh.create_layers(("reporting",))
-    orders, lines = wh.table("raw", "orders"), wh.table("raw", "lineitem")
-    customers, products = wh.table("raw", "customer"), wh.table("raw", "part")
-    sales = wh.table("staging", "sales_enriched")
-    built = {
-        "fact_sales": fact_sales(orders, lines),
-        "dim_customer": dim_customer(customers),
-        "dim_product": dim_product(products),
-        "dim_date": dim_date(orders),
-        "vw_revenue_monthly": revenue_monthly(sales),
-        "vw_product_performance": product_performance(sales),
-        "vw_customer_kpi": customer_kpis(sales),
-    }
-    for name, df in built.items():
-        replace_table(wh, df, "reporting", name)
-    spark = wh.spark
-    rows = [(name, spark.table(wh.qualified("reporting", name)).count()) for name in built]
-    return spark.createDataFrame(rows, "relation_name string, row_count bigint")
-
-
-def session_views(wh: Warehouse, prefix: str = "") -> list[str]:
-    """Register the seven reporting relations as session views over the
-    stored raw and staging tables (always current, replaced on each call);
-    returns the view names. Useful for interactive work in one session;
-    other sessions read the published tables."""
-    orders, lines = wh.table("raw", "orders"), wh.table("raw", "lineitem")
-    sales = wh.table("staging", "sales_enriched")
-    views = {
-        "fact_sales": fact_sales(orders, lines),
-        "dim_customer": dim_customer(wh.table("raw", "customer")),
-        "dim_product": dim_product(wh.table("raw", "part")),
-        "dim_date": dim_date(orders),
-        "vw_revenue_monthly": revenue_monthly(sales),
-        "vw_product_performance": product_performance(sales),
-        "vw_customer_kpi": customer_kpis(sales),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
-    return [f"{prefix}{n}" for n in views]
+    for name in VIEWS:
+        text = (Path(__file__).parent / "views" / f"{name}.sql").read_text()
+        view = wh.qualified("reporting", name)
+        if wh.exists("reporting", name) and wh.spark.catalog.getTable(view).tableType != "VIEW":
+            wh.spark.sql(f"DROP TABLE {view}")
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text.format(raw=f'`{wh.database('raw')}`', staging=f'`{wh.database('staging')}`')}")
+
+
+def publish(wh: Warehouse) -> DataFrame:
+    """Publish the seven reporting views; returns each one's row count as queried by name."""
+    create_views(wh)
+    rows = [(name, wh.table("reporting", name).count()) for name in VIEWS]
+    return wh.spark.createDataFrame(rows, "relation_name string, row_count bigint")
 
 
 def replace_table(wh: Warehouse, df: DataFrame, layer: str, name: str) -> str:
@@ -244,11 +220,13 @@ class Refresh:
         self.wh.create_layers()
         for r in self.log().where(F.col("path").isNotNull()).collect():
             layer, _, name = r.relation_name.partition(".")
-            if layer in ("raw", "staging", "reporting") and not self.wh.exists(layer, name):
+            if layer in ("raw", "staging") and not self.wh.exists(layer, name):
                 self.spark.catalog.createTable(self.wh.qualified(layer, name), path=r.path,
                                                source="parquet")
                 if layer == "staging":
                     self.spark.catalog.recoverPartitions(self.wh.qualified(layer, name))
+        if "publish" in self.finished_steps():
+            create_views(self.wh)
 
     def _count(self, layer: str, name: str) -> int:
         return self.wh.table(layer, name).count()
@@ -261,6 +239,10 @@ class Refresh:
             path = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.wh.qualified('raw', name)}") \
                 .where("col_name = 'Location'").first().data_type
             outputs.append((f"raw.{name}", path, self._count("raw", name)))
+        report = reconcile({label: self.tables.read(src) for src, _, label in LANDED}, {label: self.wh.table("raw", name) for _, name, label in LANDED})
+        report.write.parquet(_attempt(f"{self.wh.root}/checks/row_counts"))
+        if wrong := report.where(F.col("validation_status") != MATCH).collect():
+            raise ValueError(f"landed row counts differ from the source: {wrong}")
         return outputs
 
     def step_check(self):
@@ -280,13 +262,7 @@ class Refresh:
         return [("staging.sales_enriched", path, stored.count())]
 
     def step_publish(self):
-        counts = publish(self.wh).collect()
-        out = []
-        for r in counts:
-            path = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.wh.qualified('reporting', r.relation_name)}") \
-                .where("col_name = 'Location'").first().data_type
-            out.append((f"reporting.{r.relation_name}", path, r.row_count))
-        return out
+        return [(f"reporting.{r.relation_name}", None, r.row_count) for r in publish(self.wh).collect()]
 
     def step_export(self):
         base = f"{self.wh.root}/export"

@@ -8,6 +8,7 @@ import itertools
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -229,17 +230,24 @@ def test_csv_ingest_and_type_coercion(spark, scratch):
     assert tuple(rows[1]) == (None, None, dt.date(2024, 1, 31), "y")
 
 
-def test_session_views_query_by_name(spark):
-    from salescope.sources.warehouse import Warehouse
-    wh = Warehouse.fresh(spark, "views")
-    t = SourceTables(spark, data_dir("sf0.001"))
-    pipeline.land_sources(t, wh)
-    from salescope.plans.enrichment import enrich_sales as build
-    pipeline.store_staging(build(wh.table("raw", "orders"), wh.table("raw", "lineitem"),
-                                 wh.table("raw", "customer"), wh.table("raw", "part")), wh)
-    names = pipeline.session_views(wh, prefix="t_")
-    assert len(names) == 7
-    assert spark.table("t_vw_customer_kpi").count() == spark.table("t_vw_customer_kpi").count() > 0
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_views_give_what_the_jobs_compute_and_show_new_rows(spark, scratch, scale):
+    from salescope.plans import reporting, star
+    wh = Warehouse(spark, scratch, prefix=f"w{uuid.uuid4().hex[:8]}_")
+    root = data_dir(scale)
+    pipeline.land_sources(SourceTables(spark, root), wh)
+    pipeline.store_staging(pipeline.sales_from(SourceTables(spark, root)), wh)
+    spark.range(1).write.saveAsTable(wh.qualified("reporting", "dim_date"))  # an earlier relation of that name
+    counts = {r.relation_name: r.row_count for r in pipeline.publish(wh).collect()}
+    jobs = {"fact_sales": star.fact_sales_view, "dim_customer": star.dim_customer_view, "dim_product": star.dim_product_view, "dim_date": star.dim_date_view,
+            "vw_revenue_monthly": reporting.revenue_monthly_view, "vw_product_performance": reporting.product_performance_view, "vw_customer_kpi": reporting.customer_kpi_view}
+    assert list(counts) == list(jobs)
+    for name, job in jobs.items():
+        view, expected = wh.table("reporting", name), job(spark, root)
+        assert view.dtypes == expected.dtypes
+        assert view.exceptAll(expected).isEmpty() and expected.exceptAll(view).isEmpty() and view.count() == counts[name]
+    spark.sql(f"INSERT INTO {wh.qualified('raw', 'customer')} SELECT * FROM {wh.qualified('raw', 'customer')} LIMIT 3")
+    assert wh.table("reporting", "dim_customer").count() == counts["dim_customer"] + 3
 
 
 def test_landing_refuses_to_replace_and_staging_replaces(spark):
