@@ -167,8 +167,9 @@ def _blocks(rows: DataFrame, value: str) -> DataFrame:
     as_member = F.transform(each("outside_blocks"), lambda other: F.struct(dealt("all_blocks").alias("all"), other.alias("outside")))
     as_outside = F.transform(each("all_blocks"), lambda other: F.struct(other.alias("all"), dealt("outside_blocks").alias("outside")))
     met = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_outside))
-    return rows.select("node", F.explode(met).alias("block"), F.struct("doc_id", "component", F.col(value).alias("value")).alias("member")).groupBy(
-        "node", "block").agg(F.collect_list("member").alias("members"))
+    # By one key, so that the blocks of a node that is together already are dealt to all tasks.
+    return rows.select("node", F.explode(met).alias("met"), F.struct("doc_id", "component", F.col(value).alias("value")).alias("member")).select(
+        F.struct("node", "met").alias("block"), "member").groupBy("block").agg(F.collect_list("member").alias("members"))
 
 
 def _compared(blocks: DataFrame, compare: Callable[[np.ndarray, np.ndarray, pa.Array], list[tuple[int, int]]]) -> DataFrame:
