@@ -6,11 +6,11 @@ so they are run through ``salescope.streaming.jobs`` directly.
 
 from __future__ import annotations
 
-from salescope.plans import (analyses, baskets, campaigns, changes, cleaning, customers, drivers, estimates,
+from salescope.plans import (analyses, baskets, campaigns, changes, cleaning, customers, discounts, drivers, estimates,
                              incremental, models, pipeline, products, quality, reporting, star,
                              timeseries)
 
-_MODULES = (analyses, baskets, campaigns, drivers, changes, cleaning, customers, estimates, incremental, models,
+_MODULES = (analyses, baskets, campaigns, discounts, drivers, changes, cleaning, customers, estimates, incremental, models,
             pipeline, products, quality, reporting, star, timeseries)
 
 JOB_NAMES = (
@@ -43,6 +43,7 @@ JOB_NAMES = (
     "customer_kpi_view",
     "campaign_discount_attribution", "campaign_volume_uplift", "segment_revenue_as_sold",
     "list_price_change_impact", "revenue_change_bridge", "revenue_anomaly_drivers",
+    "discount_depth_recommendation",
     "raw_landing", "sales_enriched_build", "reporting_publish", "dim_customer_export",
     "dim_date_export", "end_to_end_refresh",
 )

@@ -88,7 +88,8 @@ def store_staging(sales: DataFrame, wh: Warehouse) -> DataFrame:
     """Store the enriched table as the staging table, replacing any earlier copy.
 
     The new copy is written whole before it takes the name, so a failed write
-    leaves the earlier one in place. Laid out by year and segment so filters on them skip folders.
+    leaves the earlier one in place. The name is free for a moment while it passes
+    on, so readers must wait for the refresh to end. Laid out by year and segment so filters on them skip folders.
     """
     wh.create_layers(("staging",))
     name = wh.qualified("staging", "sales_enriched")

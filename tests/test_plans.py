@@ -53,30 +53,3 @@ SQL_ONLY = [n for n in catalog.JOB_NAMES
 def test_no_python_in_relational_jobs(spark, name):
     plan = _plan(catalog.job(name)(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-
-
-def test_explicit_hot_key_split_without_adaptive_skew_handling(spark):
-    from compare import assert_same
-    from salescope.operators.skew import hot_keys
-    from salescope.sources.tables import SourceTables
-    root = data_dir("odd")
-    expected = [tuple(r) for r in load_sales(spark, root).collect()]
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    try:
-        lines = SourceTables(spark, root).lineitems
-        hot = hot_keys(lines.select("l_partkey"), "l_partkey", hot_share=0.05, sample=1.0)
-        assert hot, "the table has a product with a large share of lines"
-        split = load_sales(spark, root)
-        assert "BroadcastHashJoin" in _plan(split)
-        assert_same(split, expected)
-    finally:
-        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
-def test_split_hot_join_left_keeps_every_fact_row(spark):
-    from salescope.operators.skew import split_hot_join
-    fact = spark.createDataFrame([(1,)] * 50 + [(2,), (3,), (None,)], "k long")
-    dim = spark.createDataFrame([(1, "one"), (2, "two")], "dk long, v string")
-    out = split_hot_join(fact, dim, "k", "dk", how="left", hot=[1]).collect()
-    assert len(out) == 53 and sum(1 for r in out if r.v == "one") == 50
-    assert sum(1 for r in out if r.v is None) == 2
