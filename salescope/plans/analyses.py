@@ -152,17 +152,22 @@ def revenue_anomalies(sales: DataFrame, warn: float = WARNING[0], alert: float =
                  .orderBy(F.col("order_month").asc_nulls_last())
 
 
+def with_supply_cost(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """``sales``, which also has ``l_suppkey``, with line_cost: what its supplier charges for it, null if unknown."""
+    unit = costs.dropDuplicates(["p_partkey", "s_suppkey"])
+    j = sales.join(unit, (F.col("product_id") == F.col("p_partkey")) & (F.col("l_suppkey") == F.col("s_suppkey")), "left")
+    return j.select(*sales.columns, F.round(F.col("quantity") * F.col("supply_cost"), 2).alias("line_cost"))
+
+
 def tier_margin(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Net revenue less supply cost per promotion tier.
 
     ``sales`` also has ``l_suppkey``; ``costs`` has the cost of a unit per product
     and supplier. Lines without a cost or revenue are only counted.
     """
-    unit = costs.dropDuplicates(["p_partkey", "s_suppkey"])
-    j = sales.join(unit, (F.col("product_id") == F.col("p_partkey")) & (F.col("l_suppkey") == F.col("s_suppkey")), "left")
-    cost = F.round(F.col("quantity") * F.col("supply_cost"), 2)
+    cost = F.col("line_cost")
     costed = cost.isNotNull() & F.col("net_revenue").isNotNull()
-    agg = j.groupBy("promotion_tier").agg(
+    agg = with_supply_cost(sales, costs).groupBy("promotion_tier").agg(
         F.count(F.when(costed, 1)).alias("costed_lines"), F.count(F.when(~costed, 1)).alias("uncosted_lines"),
         F.sum(F.when(costed, F.col("net_revenue"))).cast(TOTAL).alias("total_net_revenue"),
         F.sum(F.when(costed, cost)).cast(TOTAL).alias("total_supply_cost"))

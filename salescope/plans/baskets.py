@@ -8,7 +8,7 @@ lines, so it has few pairs, and no list of products is gathered anywhere.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ SET_MIN_SHARE_PER_MILLE = 5
 SET_MIN_ORDERS = 2
 # Minimum orders shared by a product pair.
 PAIR_MIN_ORDERS = 3
+# Products offered to a buyer.
+OFFERS = 5
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -62,15 +64,23 @@ def frequent_sets(sales: DataFrame, share_per_mille: int = SET_MIN_SHARE_PER_MIL
     return out
 
 
+def shared_orders(b: DataFrame, min_orders: int) -> DataFrame:
+    """product_a, product_b (the greater id) and together_orders of pairs in at least ``min_orders`` baskets."""
+    each = b.select("items", F.posexplode(F.array_sort("items")).alias("_i", "product_a"))
+    rest = F.slice(F.array_sort("items"), F.col("_i") + 2, F.size("items"))
+    return each.select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b") \
+               .agg(F.count(F.lit(1)).alias("together_orders")).where(F.col("together_orders") >= min_orders)
+
+
+def orders_of_products(b: DataFrame) -> DataFrame:
+    return b.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def pair_affinity(sales: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with
     each product's order count, confidence a -> b and lift."""
     b = checkpointed(baskets(sales))
-    each = b.select("items", F.posexplode(F.array_sort("items")).alias("_i", "product_a"))
-    rest = F.slice(F.array_sort("items"), F.col("_i") + 2, F.size("items"))
-    pairs = each.select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b") \
-                .agg(F.count(F.lit(1)).alias("together_orders")).where(F.col("together_orders") >= min_orders)
-    orders = b.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs, orders = shared_orders(b, min_orders), orders_of_products(b)
     j = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
     return j.select(
         "product_a", "product_b", "together_orders", "orders_a", "orders_b",
@@ -78,6 +88,33 @@ def pair_affinity(sales: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFr
         (F.col("together_orders") * F.lit(b.count()) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
 
 
+def next_offers(sales: DataFrame, offers: int = OFFERS, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
+    """For each buyer the ``offers`` products it never bought that are most similar to one it bought.
+
+    Two products are as similar as the share of orders with either that have
+    both. Of a bought product only its most similar ones can be offered: at most
+    the buyer's other products stand before the best ``offers`` new ones. So a
+    buyer of few products meets the head of each list, not all of it.
+    """
+    b = checkpointed(baskets(sales))
+    orders = orders_of_products(b)
+    pairs = shared_orders(b, min_orders).join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+    score = F.col("together_orders") / (F.col("orders_a") + F.col("orders_b") - F.col("together_orders"))
+    ways = F.array(F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id")),
+                   F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id")))
+    best_first = [F.col("score").desc(), F.col("product_id")]
+    similar = pairs.select(score.alias("score"), F.inline(ways)).withColumn("place", F.row_number().over(Window.partitionBy("bought").orderBy(*best_first)))
+
+    owned = checkpointed(sales.select("customer_id", F.col("product_id").alias("bought")).distinct())
+    counted = owned.join(owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products")), "customer_id")
+    met = counted.join(similar, "bought").where(F.col("place") < F.col("products") + offers)
+    scored = met.groupBy("customer_id", "product_id").agg(F.max(F.struct("score", (-F.col("bought")).alias("because"))).alias("best"))
+    new = scored.join(owned.withColumnRenamed("bought", "product_id"), ["customer_id", "product_id"], "left_anti").select(
+        "customer_id", "product_id", (-F.col("best.because")).alias("because_product_id"), "best.score")
+    ranked = new.withColumn("offer_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first)))
+    return ranked.where(F.col("offer_rank") <= offers).select("customer_id", "offer_rank", "product_id", "because_product_id", "score")
+
+
 def basket_spillover(sales: DataFrame) -> DataFrame:
     """Per segment: orders with and without a promoted line (discount above 0),
     and the mean revenue of an unpromoted line in each, so a promotion's halo on
@@ -120,3 +157,8 @@ def promoted_basket_spillover(spark: SparkSession, root: str) -> DataFrame:
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Co-purchase counts, confidence and lift of product pairs."""
     return pair_affinity(load_sales(spark, root))
+
+
+def buyer_product_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Five new products for each buyer that go best with something it bought."""
+    return next_offers(load_sales(spark, root))

@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 
 from salescope.functions.decimals import round_pct
 from salescope.operators.ranges import range_totals
-from salescope.plans.analyses import TOTAL
-from salescope.plans.enrichment import sales_from
+from salescope.plans.analyses import TOTAL, with_supply_cost
+from salescope.plans.enrichment import enrich_sales, sales_from
 from salescope.sources.tables import SourceTables
 
 UNITS = T.DecimalType(22, 2)
 PCT = T.DecimalType(38, 2)
+MARGIN = T.DecimalType(29, 2)
 
 
 def campaign_of_day(campaigns: DataFrame, target: str) -> DataFrame:
@@ -57,21 +58,34 @@ def attribute_discounts(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
         total("given").alias("total_discount_given"), planned)
 
 
-def uplift(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Units and revenue of the promoted products during each campaign, against as many days just before it."""
-    by_day = sales.groupBy("product_id", "product_type", "order_date").agg(F.sum("quantity").alias("units"), F.sum("net_revenue").alias("revenue"))
+def days_of_targets(sales: DataFrame, amounts: dict[str, str]) -> DataFrame:
+    """What sold on each order_date of each target (a struct of product and category, one of them null).
+
+    ``amounts`` names the column of ``sales`` that each sum is over.
+    """
+    by_day = sales.groupBy("product_id", "product_type", "order_date").agg(*(F.sum(column).alias(name) for name, column in amounts.items()))
     of_product, of_category = F.struct(F.col("product_id").alias("product"), F.lit(None).cast("string").alias("category")), F.struct(
         F.lit(None).cast("long").alias("product"), F.col("product_type").alias("category"))
-    daily = by_day.select(F.explode(F.array(of_product, of_category)).alias("target"), "order_date", "units", "revenue").groupBy("target", "order_date").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    return by_day.select(F.explode(F.array(of_product, of_category)).alias("target"), "order_date", *amounts).where(
+        "target.product is not null or target.category is not null").groupBy("target", "order_date").agg(*(F.sum(name).alias(name) for name in amounts))
+
 
-    target = F.struct(F.col("p_partkey").alias("product"), F.when(F.col("p_partkey").isNull(), F.col("p_type")).alias("category"))
+def before_and_during() -> Column:
+    """The days of a campaign and as many just before it, for campaigns that end no earlier than they start."""
     length = F.date_diff("end_date", "start_date") + 1
-    spans = F.array(F.struct(F.lit(True).alias("during"), F.col("start_date").alias("first"), F.col("end_date").alias("last")),
-                    F.struct(F.lit(False).alias("during"), F.date_sub("start_date", length).alias("first"), F.date_sub("start_date", 1).alias("last")))
-    ranges = campaigns.where("start_date <= end_date").select("campaign_id", target.alias("target"), F.explode(spans).alias("span")).select("campaign_id", "target", "span.*")
-    # A campaign without product and category promotes nothing.
-    totals = range_totals(daily.where("target.product is not null or target.category is not null"), ranges, "target", "order_date", ["units", "revenue"])
+    return F.array(F.struct(F.lit(True).alias("during"), F.col("start_date").alias("first"), F.col("end_date").alias("last")),
+                   F.struct(F.lit(False).alias("during"), F.date_sub("start_date", length).alias("first"), F.date_sub("start_date", 1).alias("last")))
+
+
+def promoted() -> Column:
+    """The target of a campaign: its product or, if it names none, its category. Without either it promotes nothing."""
+    return F.struct(F.col("p_partkey").alias("product"), F.when(F.col("p_partkey").isNull(), F.col("p_type")).alias("category"))
+
+
+def uplift(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Units and revenue of the promoted products during each campaign, against as many days just before it."""
+    ranges = campaigns.where("start_date <= end_date").select("campaign_id", promoted().alias("target"), F.explode(before_and_during()).alias("span")).select("campaign_id", "target", "span.*")
+    totals = range_totals(days_of_targets(sales, {"units": "quantity", "revenue": "net_revenue"}), ranges, "target", "order_date", ["units", "revenue"])
 
     def of(amount: str, during: bool, kind: T.DecimalType) -> Column:
         return F.sum(F.when(F.col("during") == during, F.col(amount))).cast(kind)
@@ -82,6 +96,31 @@ def uplift(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     return out.withColumns(pct).select("campaign_id", "units_before", "units_during", "units_uplift_pct", "revenue_before", "revenue_during", "revenue_uplift_pct")
 
 
+def margin_effect(sales: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross margin before and during each campaign, on what it promotes and on the rest of the product's category.
+
+    ``sales`` has the margin of each line. The neighbours' margin is that of the
+    whole category less that of the promoted product, so no line is copied for
+    the products it stands beside. Campaigns on a category have no neighbours.
+    """
+    around = F.struct(F.lit(None).cast("long").alias("product"), F.col("around").alias("category"))
+    both = F.array(F.struct(F.lit(True).alias("own"), promoted().alias("target")), F.struct(F.lit(False).alias("own"), around.alias("target")))
+    types = products.select("p_partkey", F.col("p_type").alias("around"))
+    sides = campaigns.where("start_date <= end_date").join(types, "p_partkey", "left").select(
+        "campaign_id", before_and_during().alias("spans"), F.explode(both).alias("side")).select("campaign_id", "spans", "side.*")
+    ranges = sides.where("own or target.category is not null").select("campaign_id", "own", "target", F.inline("spans"))
+    totals = range_totals(days_of_targets(sales, {"margin": "margin"}), ranges, "target", "order_date", ["margin"])
+
+    def of(own: bool, during: bool) -> Column:
+        return F.sum(F.when((F.col("own") == own) & (F.col("during") == during), F.col("margin"))).cast(MARGIN)
+
+    out = totals.groupBy("campaign_id").agg(of(True, False).alias("own_before"), of(True, True).alias("own_during"),
+                                            of(False, False).alias("category_before"), of(False, True).alias("category_during"))
+    out = out.withColumns({f"neighbours_{x}": F.coalesce(F.col(f"category_{x}") - F.col(f"own_{x}"), F.lit(0)).cast(MARGIN) for x in ("before", "during")})
+    effect = F.col("own_during") - F.col("own_before") + F.col("neighbours_during") - F.col("neighbours_before")
+    return out.select("campaign_id", "own_before", "own_during", "neighbours_before", "neighbours_during", effect.cast(T.DecimalType(32, 2)).alias("margin_effect"))
+
+
 # Jobs over a data location.
 
 def campaign_discount_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +133,10 @@ def campaign_volume_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Units and revenue of promoted products during each campaign, against the days just before it."""
     t = SourceTables(spark, root)
     return uplift(sales_from(t), t.read("promotion_calendar"))
+
+
+def campaign_margin_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What each campaign did to gross margin, on the promoted products and on the rest of their category."""
+    t = SourceTables(spark, root)
+    sales = with_supply_cost(enrich_sales(t.orders, t.lineitems, t.customers, t.products, extra_line_columns=("l_suppkey",)), t.read("supply_costs"))
+    return margin_effect(sales.withColumn("margin", F.col("net_revenue") - F.col("line_cost")), t.read("promotion_calendar"), t.products)

@@ -7,11 +7,11 @@ so they are run through ``salescope.streaming.jobs`` directly.
 from __future__ import annotations
 
 from salescope.plans import (analyses, baskets, campaigns, changes, cleaning, customers, discounts, drivers, estimates,
-                             incremental, models, pipeline, products, quality, reporting, star,
-                             timeseries)
+                             incremental, models, order_book, pipeline, products, quality, reconciliation, reporting,
+                             reporting_merge, star, timeseries)
 
 _MODULES = (analyses, baskets, campaigns, discounts, drivers, changes, cleaning, customers, estimates, incremental, models,
-            pipeline, products, quality, reporting, star, timeseries)
+            order_book, pipeline, products, quality, reconciliation, reporting, reporting_merge, star, timeseries)
 
 JOB_NAMES = (
     "mom_revenue_growth", "promotion_effectiveness", "top_product_ranking",
@@ -43,7 +43,9 @@ JOB_NAMES = (
     "customer_kpi_view",
     "campaign_discount_attribution", "campaign_volume_uplift", "segment_revenue_as_sold",
     "list_price_change_impact", "revenue_change_bridge", "revenue_anomaly_drivers",
-    "discount_depth_recommendation",
+    "discount_depth_recommendation", "campaign_margin_effect", "buyer_product_offers",
+    "order_book_consolidation", "revenue_source_reconciliation",
+    "reporting_tables_merge", "layer_csv_export",
     "raw_landing", "sales_enriched_build", "reporting_publish", "dim_customer_export",
     "dim_date_export", "end_to_end_refresh",
 )

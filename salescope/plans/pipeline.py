@@ -23,9 +23,9 @@ from salescope.plans import analyses
 from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales, layout_writer, sales_from
 from salescope.plans.quality import quality_report
 from salescope.plans.star import dim_customer, dim_date
-from salescope.sources.csv_export import export_csv, ingest_csv, read_csv
+from salescope.sources.csv_export import READ_OPTIONS, export_csv, ingest_csv, read_csv, upper_names
 from salescope.sources.tables import SourceTables
-from salescope.sources.warehouse import Warehouse
+from salescope.sources.warehouse import LAYERS, Warehouse
 
 # Source tables and their names in the raw layer and in reconciliation reports.
 LANDED = (("raw_orders", "orders", "ORDERS"), ("raw_lineitems", "lineitem", "LINEITEM"),
@@ -105,6 +105,14 @@ def store_staging(sales: DataFrame, wh: Warehouse) -> DataFrame:
 VIEWS = ("fact_sales", "dim_customer", "dim_product", "dim_date", "vw_revenue_monthly", "vw_product_performance", "vw_customer_kpi")
 
 
+def create_view(wh: Warehouse, name: str, text: str) -> None:
+    """Define ``name`` in the reporting layer as the query ``text``, in which ``{layer}`` stands for a layer's database."""
+    view = wh.qualified("reporting", name)
+    if wh.exists("reporting", name) and wh.spark.catalog.getTable(view).tableType != "VIEW":
+        wh.spark.sql(f"DROP TABLE {view}")
+    wh.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text.format(**{layer: f'`{wh.database(layer)}`' for layer in LAYERS})}")
+
+
 def create_views(wh: Warehouse) -> None:
     """Define the reporting views in the catalog, replacing earlier relations of these names.
 
@@ -113,11 +121,7 @@ def create_views(wh: Warehouse) -> None:
     """
     wh.create_layers(("reporting",))
     for name in VIEWS:
-        text = (Path(__file__).parent / "views" / f"{name}.sql").read_text()
-        view = wh.qualified("reporting", name)
-        if wh.exists("reporting", name) and wh.spark.catalog.getTable(view).tableType != "VIEW":
-            wh.spark.sql(f"DROP TABLE {view}")
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text.format(raw=f'`{wh.database('raw')}`', staging=f'`{wh.database('staging')}`')}")
+        create_view(wh, name, (Path(__file__).parent / "views" / f"{name}.sql").read_text())
 
 
 def publish(wh: Warehouse) -> DataFrame:
@@ -182,6 +186,38 @@ def export_dim_date(orders: DataFrame, path: str) -> DataFrame:
     return read_csv(orders.sparkSession, path, DIM_DATE_SCHEMA)
 
 
+def figures(df: DataFrame) -> DataFrame:
+    """One row: row_count, column_count, null_values and text_characters (code points in all string columns)."""
+    texts = [F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).alias("column_count"),
+                  sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0)).cast("long").alias("null_values"),
+                  sum(texts, F.lit(0)).cast("long").alias("text_characters"))
+
+
+def export_layers(wh: Warehouse) -> DataFrame:
+    """Export all tables and views of the three layers as CSV; returns the figures of each as read back.
+
+    The newest files of a relation are those of the table of its name
+    (``raw_orders``) in the export layer. An export that fails leaves the earlier one in place.
+    """
+    wh.create_layers(("export",))
+    relations = [*(("raw", name) for _, name, _ in LANDED), ("staging", "sales_enriched"), *(("reporting", name) for name in VIEWS)]
+    written = {}
+    for layer, name in relations:
+        df = wh.table(layer, name)
+        df = df.select(*SALES_COLUMNS) if layer == "staging" else df
+        written[layer, name] = df.schema, _attempt(wh.location("export", f"{layer}_{name}"))
+        export_csv(df, written[layer, name][1])
+    summary = None
+    for (layer, name), (schema, path) in written.items():
+        table = wh.qualified("export", f"{layer}_{name}")
+        wh.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        wh.spark.catalog.createTable(table, path=path, source="csv", schema=upper_names(schema), **READ_OPTIONS)
+        one = figures(wh.spark.table(table)).select(F.lit(f"{layer}.{name}").alias("relation_name"), "*")
+        summary = one if summary is None else summary.unionByName(one)
+    return summary
+
+
 REFRESH_STEPS = ("land", "check", "stage", "publish", "export")
 LOG_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("relation_name", T.StringType()),
@@ -310,14 +346,24 @@ def analysis_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store_analyses(wh)
 
 
-def reporting_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Land, stage and publish the seven reporting relations; returns their row counts."""
-    wh = Warehouse.fresh(spark, "reporting_publish")
-    t = SourceTables(spark, root)
-    land_sources(t, wh)
+def _landed_and_staged(spark: SparkSession, root: str, job: str) -> Warehouse:
+    wh = Warehouse.fresh(spark, job)
+    land_sources(SourceTables(spark, root), wh)
     store_staging(enrich_sales(wh.table("raw", "orders"), wh.table("raw", "lineitem"),
                                wh.table("raw", "customer"), wh.table("raw", "part")), wh)
-    return publish(wh)
+    return wh
+
+
+def reporting_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Land, stage and publish the seven reporting relations; returns their row counts."""
+    return publish(_landed_and_staged(spark, root, "reporting_publish"))
+
+
+def layer_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every table and view of the three layers as CSV; returns what the files hold."""
+    wh = _landed_and_staged(spark, root, "layer_csv_export")
+    create_views(wh)
+    return export_layers(wh)
 
 
 def dim_customer_export(spark: SparkSession, root: str) -> DataFrame:

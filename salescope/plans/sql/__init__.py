@@ -6,7 +6,7 @@ that computes it. Two placeholders keep the files short:
 
 * ``{{sales_enriched}}`` inlines ``sales_enriched.sql`` (the enriched lines),
   and ``{{fact_sales}}``, ``{{dim_date}}`` and ``{{star}}`` the star model's parts,
-  ``{{customer_dim_history}}`` and ``{{monthly_revenue_anomalies}}`` those results;
+  and the name of any of ``INLINED`` that query's result;
 * ``{{ratio:NUM|DEN}}`` is ``round(NUM / DEN, 2)`` with halves away from zero,
   computed in exact integer arithmetic on cents, null when DEN is 0 or null.
 """
@@ -17,6 +17,7 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
+INLINED = ("customer_dim_history", "monthly_revenue_anomalies", "order_status_apply", "upload_ingest", "incremental_sales_merge")
 
 _RATIO = re.compile(r"\{\{ratio:(.*?)\|(.*?)\}\}", re.S)
 
@@ -30,7 +31,7 @@ def _ratio_sql(num: str, den: str) -> str:
 
 
 def expand(text: str) -> str:
-    for other in ("customer_dim_history", "monthly_revenue_anomalies"):
+    for other in INLINED:
         text = text.replace(f"{{{{{other}}}}}", load_raw(other))
     text = text.replace("{{star}}", load_raw("_star"))
     text = text.replace("{{fact_sales}}", load_raw("_fact_sales"))
