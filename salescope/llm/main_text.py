@@ -37,9 +37,11 @@ SHAPED = 4.0
 NEXT = 0.5
 SIBLING = 1.0
 
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math maction menclose mfenced mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = "script|style|template|noscript|iframe|object|svg|math|title|textarea|select|button"
+# Left out with all they hold, without an end to the text around them.
+UNREAD = "script|style|template|noscript|iframe|object|svg|annotation-xml|annotation|title|textarea|select|button"
 CONTENT = frozenset("article main".split())
 BOILERPLATE = frozenset("nav footer header aside menu dialog".split())
 # Elements that hold the page or its article, whatever their names say of their layout.
@@ -70,6 +72,8 @@ class Block(NamedTuple):
 
 def _mark(name: str, attributes: str, outer: int) -> int:
     """What an element says about its text. Nothing within boilerplate is content, but an article may stand in a form."""
+    if name == "header" and outer == 2:  # an article's own header holds its headline
+        return 2
     if name in BOILERPLATE or outer == -3:
         return -3
     if name == "main":
@@ -109,12 +113,12 @@ def blocks(page: str) -> list[Block]:
         name = (found[3] or "").lower()
         if name == "a":
             in_link = not found[2]
-        if name in INLINE or not name and not found[1]:
+        if name in INLINE or not name:
             if name == "br":
                 parts.append(" ")
             continue
         close()
-        if not name or name in VOID:
+        if name in VOID:
             continue
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
@@ -127,6 +131,9 @@ def blocks(page: str) -> list[Block]:
             stack.append((name, _mark(name, found[4], stack[-1][1]), number))
     parts.append(page[at:])
     close()
+    # A form that holds most of a page without an article is the page's frame and says nothing of its text.
+    if all(block.mark < 1 for block in out) and 2 * sum(len(b.text) for b in out if b.mark == -1) > sum(len(b.text) for b in out):
+        out = [block._replace(mark=0) if block.mark == -1 else block for block in out]
     return out
 
 
