@@ -54,10 +54,11 @@ PHRASES = (
     ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("Unlicense", "free and unencumbered software released into the public domain"),
     ("reserved", "All rights reserved"),
 )
 # Source files name their license in one line.
-IDENTIFIED = tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in PHRASES} - {"reserved"} | {"Unlicense"}))
+IDENTIFIED = tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in PHRASES} - {"reserved"}))
 
 # Grants and file headers that only one license has.
 PASSAGES = (
