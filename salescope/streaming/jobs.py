@@ -193,13 +193,15 @@ UPLOAD_QUARANTINE = T.StructType([T.StructField("file_name", T.StringType()),
                                   T.StructField("line_no", T.IntegerType())])
 
 
-def upload_ingest(spark: SparkSession, uploads_dir: str, work: str, files_per_batch: int = 1
+def upload_ingest(spark: SparkSession, uploads_dir: str, work: str, files_per_batch: int | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """Type uploaded order files as they arrive: (orders, quarantine).
 
     Files are read as JSON lines with an all-text schema. Rows without a
     readable order key go to quarantine; the rest upsert the typed order
     table, where the row with the greatest (file name, line number) wins.
+    Since that holds in any order of files, a batch takes all that have arrived:
+    each batch rewrites the order table, however few files it brings.
     """
     text = read_stream(spark, uploads_dir, UPLOAD_TEXT_SCHEMA, fmt="json", files_per_batch=files_per_batch)
     rows = text.withColumn("line_no", F.trim("line_no").try_cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from helpers import data_dir
+from salescope.operators.snapshots import SnapshotTable
 from salescope.plans import changes, cleaning
 from salescope.plans.enrichment import enrich_sales
 from salescope.sources.tables import SourceTables
@@ -71,6 +72,24 @@ def test_upload_stream_equals_batch(spark, scratch):
     assert_same(quarantine, [tuple(r) for r in batch_q.collect()])
 
 
+def test_uploads_that_wait_are_merged_at_once(spark, scratch):
+    landing, work = os.path.join(scratch, "uploads"), os.path.join(scratch, "w")
+
+    def upload(days):
+        # orders made up for this test: order 1 is in every file, and the price is the day
+        rows = [(f"day_{d:02}", str(n), ref, None, None, str(d), None, None, None) for d in days for n, ref in enumerate(("1", str(d + 10), "#N/A"), 2)]
+        names = ["file_name", "line_no", "order_ref", "customer_ref", "status_text", "total_price_text", "order_date_text", "priority_text", "comment_text"]
+        df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+        df.withColumn("f", F.col("file_name")).repartition("f").write.mode("append").partitionBy("f").option("ignoreNullFields", "false").json(landing)
+        return jobs.upload_ingest(spark, landing, work)
+
+    upload(range(5, 12))
+    orders, quarantine = upload(range(5))
+    assert {r.order_key: int(r.total_price) for r in orders.collect()} == {1: 11} | {d + 10: d for d in range(12)}
+    assert quarantine.count() == 12
+    assert len(SnapshotTable(spark, f"{work}/orders", jobs.UPLOAD_ORDERS).batches()) == 2
+
+
 def test_dedup_sink_and_late_monitor_equal_batch(spark, scratch):
     t = SourceTables(spark, data_dir("odd"))
     lines_in = os.path.join(scratch, "lines")
