@@ -8,7 +8,7 @@ lines, so it has few pairs, and no list of products is gathered anywhere.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ SET_MIN_ORDERS = 2
 PAIR_MIN_ORDERS = 3
 # Products offered to a buyer.
 OFFERS = 5
+# Lists of similar products are cut at this place and at each doubling of it (a power of two).
+FIRST_STRETCH = 32
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -105,9 +107,15 @@ def next_offers(sales: DataFrame, offers: int = OFFERS, min_orders: int = PAIR_M
     best_first = [F.col("score").desc(), F.col("product_id")]
     similar = pairs.select(score.alias("score"), F.inline(ways)).withColumn("place", F.row_number().over(Window.partitionBy("bought").orderBy(*best_first)))
 
+    def stretch(place: Column) -> Column:
+        return F.floor(F.log2(F.greatest(place, F.lit(FIRST_STRETCH)))).cast("int")
+
+
     owned = checkpointed(sales.select("customer_id", F.col("product_id").alias("bought")).distinct())
     counted = owned.join(owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products")), "customer_id")
-    met = counted.join(similar, "bought").where(F.col("place") < F.col("products") + offers)
+    needed = F.sequence(stretch(F.lit(1)), stretch(F.col("products") + offers - 1))
+    met = counted.withColumn("stretch", F.explode(needed)).join(similar.withColumn("stretch", stretch(F.col("place"))), ["bought", "stretch"]) \
+                 .where(F.col("place") < F.col("products") + offers)
     scored = met.groupBy("customer_id", "product_id").agg(F.max(F.struct("score", (-F.col("bought")).alias("because"))).alias("best"))
     new = scored.join(owned.withColumnRenamed("bought", "product_id"), ["customer_id", "product_id"], "left_anti").select(
         "customer_id", "product_id", (-F.col("best.because")).alias("because_product_id"), "best.score")
