@@ -130,20 +130,32 @@ def order_status_current(spark: SparkSession, events_dir: str, work: str,
     return table.read().drop("key_block")
 
 
+LINE_KEY = ["l_orderkey", "l_linenumber"]
+LANDED_LINES = T.StructType([*schemas.RAW_LINEITEMS.fields, T.StructField("batch", T.LongType())])
+
+
 def line_dedup_sink(spark: SparkSession, lines_dir: str, work: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Land streamed lines once each into a Parquet sink.
+    """Land streamed lines once each into a stored table.
 
-    Copies share their (order, line number) key, so deduplication on the key
-    keeps one; the file sink's commit log makes each batch's files visible
-    exactly once, so replays after a restart add nothing.
+    Copies share their (order, line number) key. Each batch adds the lines whose
+    keys the table doesn't hold yet, as a partition of its own, so no keys are kept
+    in streaming state and nothing is rewritten. The table's commit log shows each
+    batch exactly once, so replays after a restart add nothing.
     """
     lines = read_stream(spark, lines_dir, schemas.RAW_LINEITEMS, files_per_batch=files_per_batch)
-    dedup = lines.dropDuplicates(["l_orderkey", "l_linenumber"])
-    sink = f"{work}/lines"
-    run_available(dedup.writeStream.outputMode("append").format("parquet").option("path", sink),
-                  f"{work}/checkpoint")
-    return spark.read.schema(schemas.RAW_LINEITEMS).parquet(sink)
+    table = SnapshotTable(spark, f"{work}/lines", LANDED_LINES, partition_by="batch")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        if label in table.batches():
+            return
+        landed = table.read().select(*(F.col(k).alias(f"_{k}") for k in LINE_KEY))
+        fresh = batch.dropDuplicates(LINE_KEY).join(landed, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LINE_KEY], "left_anti")
+        table.commit_partitions(fresh.withColumn("batch", F.lit(batch_id)), label, [str(batch_id)])
+
+    run_available(lines.writeStream.foreachBatch(write), f"{work}/checkpoint")
+    return table.read().drop("batch")
 
 
 def customer_updates_merge(spark: SparkSession, updates_dir: str, customers: DataFrame, work: str,

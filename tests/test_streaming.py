@@ -113,6 +113,15 @@ def test_dedup_sink_and_late_monitor_equal_batch(spark, scratch):
     assert_same(monitor, expect)
 
 
+def test_landed_lines_are_known_from_the_table_not_from_state(spark, scratch):
+    landing, work = os.path.join(scratch, "lines"), os.path.join(scratch, "w")
+    for rows in ([(1, 1, "10.00"), (1, 1, "10.00"), (1, 2, "5.00")], [(1, 2, "5.00"), (2, 1, "7.00")], [(1, 1, "10.00")]):
+        _write_lines(spark, rows, landing)
+        landed = jobs.line_dedup_sink(spark, landing, work, files_per_batch=1)
+    assert sorted((r.l_orderkey, r.l_linenumber) for r in landed.collect()) == [(1, 1), (1, 2), (2, 1)]
+    assert not os.path.exists(f"{work}/checkpoint/state")
+
+
 def _write_lines(spark, rows, landing):
     from decimal import Decimal
     from salescope.sources import schemas
