@@ -10,6 +10,7 @@ from compare import spark_rows
 from helpers import data_dir
 from salescope.plans import baskets, pipeline, reporting, reporting_merge
 from salescope.plans.incremental import current_sales
+from salescope.sources import csv_export
 from salescope.sources.csv_export import export_csv, read_csv
 from salescope.sources.tables import SourceTables
 from salescope.sources.warehouse import Warehouse
@@ -65,6 +66,14 @@ def test_any_text_comes_back_from_csv(spark, scratch):
     assert sorted(read_csv(spark, f"{scratch}/texts", df.schema).collect()) == sorted(df.collect())
 
 
+def test_csv_files_are_limited_in_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_export, "RECORDS_PER_FILE", 10)
+    df = spark.range(95).coalesce(1)
+    export_csv(df, f"{scratch}/ids")
+    assert len(spark.read.text(f"{scratch}/ids").inputFiles()) == 10
+    assert sorted(r.id for r in read_csv(spark, f"{scratch}/ids", df.schema).collect()) == list(range(95))
+
+
 def test_offers_are_new_to_the_buyer(spark):
     together = [(1, 2)] * 3 + [(1, 3)] * 4 + [(4, 5)] * 2
     rows = [(100 + i, i, p) for i, pair in enumerate(together) for p in pair] + [(1, 1000, 1), (2, 1001, 3), (2, 1002, 1)]
