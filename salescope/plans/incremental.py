@@ -25,18 +25,24 @@ from salescope.operators.snapshots import SnapshotTable, part_key
 from salescope.plans.changes import in_window
 from salescope.plans.cleaning import dedup_lines, latest_orders
 from salescope.plans.enrichment import SALES_COLUMNS, enrich_sales
-from salescope.session import checkpointed, run_dir
+from salescope.session import checkpointed, run_dir, stored
 from salescope.sources.tables import SourceTables
 
 MERGED_COLUMNS = ["order_id", "line_number", *SALES_COLUMNS[1:]]
+ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderdate", "o_orderstatus", "o_loaded_at")
+LINE_COLUMNS = ("l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_shipmode")
 # Partition column of the stored table.
 MERGE_LAYOUT = "order_month"
 
 
 def current_sales(orders: DataFrame, lineitems: DataFrame, customers: DataFrame,
                   products: DataFrame) -> DataFrame:
-    """Enriched lines of the latest header per order and the distinct lines."""
-    s = enrich_sales(latest_orders(orders), dedup_lines(lineitems), customers, products,
+    """Enriched lines of the latest header per order and the distinct lines.
+
+    Headers of one order and load time are copies, and so are lines of one order and
+    number. So the columns used here tell rows apart, and texts such as comments are never shuffled.
+    """
+    s = enrich_sales(latest_orders(orders.select(*ORDER_COLUMNS)), dedup_lines(lineitems.select(*LINE_COLUMNS)), customers, products,
                      extra_line_columns=("l_linenumber",))
     return s.withColumnRenamed("l_linenumber", "line_number").select(*MERGED_COLUMNS)
 
@@ -81,10 +87,9 @@ def merge_load_into(table: SnapshotTable, tables: SourceTables, start: dt.dateti
     """Merge one load window into the month-partitioned stored table,
     rewriting only the months that hold a touched order."""
     touched = checkpointed(touched_orders(tables.orders, tables.lineitems, start, end))
-    rebuilt = checkpointed(rebuild_orders(touched, tables.orders, tables.lineitems, tables.customers,
-                                          tables.products, end))
-    stored = table.read()
-    before = stored.select("order_id", MERGE_LAYOUT) \
+    rebuilt = stored(rebuild_orders(touched, tables.orders, tables.lineitems, tables.customers,
+                                    tables.products, end), "rebuilt_orders")
+    before = table.read().select("order_id", MERGE_LAYOUT) \
                    .join(touched, F.col("order_id") == F.col("k"), "left_semi")
     months = before.select(part_key(MERGE_LAYOUT).alias("p")) \
                    .union(rebuilt.select(part_key(MERGE_LAYOUT).alias("p"))).distinct()
