@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from salescope.plans.incremental import load_ends, rebuild_orders, touched_orders
 from salescope.plans.pipeline import create_view
 from salescope.plans.reporting import PRODUCT
-from salescope.session import checkpointed
+from salescope.session import checkpointed, stored
 from salescope.sources.tables import SourceTables
 from salescope.sources.warehouse import Warehouse
 
@@ -81,7 +81,8 @@ class MergedReporting:
         if start is not None and end <= start:
             return
         attempt = uuid.uuid4().hex
-        lines = checkpointed(_signed_lines(tables, start, end))
+        used = dict.fromkeys(("order_id", "sign", *AMOUNTS, *(c for groups in GROUPS.values() for c in groups)))
+        lines = stored(_signed_lines(tables, start, end).select(*used), "touched_lines")
         for name, groups in GROUPS.items():
             self._append(differences(lines, groups).withColumn("attempt", F.lit(attempt)), name)
         self._append(self.wh.spark.createDataFrame([(end, attempt)], "loaded_before timestamp_ntz, attempt string").coalesce(1), LOADS)

@@ -46,6 +46,13 @@ def test_merged_tables_equal_a_rebuild_after_any_loads(spark, scratch, monkeypat
     sales.unpersist()
 
 
+def test_merges_leave_comments_unread(spark, capsys):
+    tables = SourceTables(spark, data_dir("odd"))
+    current_sales(tables.orders, tables.lineitems, tables.customers, tables.products).explain()
+    plan = capsys.readouterr().out
+    assert "l_linenumber" in plan and "_comment" not in plan
+
+
 def test_exported_layers_hold_what_the_relations_hold(spark, scratch):
     wh, tables = warehouse(spark, scratch), SourceTables(spark, data_dir("odd"))
     pipeline.land_sources(tables, wh)
