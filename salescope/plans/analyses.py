@@ -73,13 +73,17 @@ def product_ranking(sales: DataFrame, n: int = 10) -> DataFrame:
     ranks 1..n are kept, so ties may return more than n rows.
 
     The rank filter is planned as a partial group limit before the single
-    ranking partition, so only each task's top ranks are shuffled.
+    ranking partition, so only each task's top ranks are shuffled. Almost every
+    line is its order's only one of a product, so orders are counted by their
+    first line in sort order; a distinct count would keep a table of all lines in memory.
     """
     keys = ["product_name", "manufacturer", "product_type"]
-    agg = sales.groupBy(*keys).agg(
+    lines = sales.select(*keys, "order_id", "net_revenue", "quantity").repartition(*keys, "order_id")
+    nth = F.row_number().over(Window.partitionBy(*keys, "order_id").orderBy("order_id"))
+    agg = lines.withColumn("nth_of_order", nth).groupBy(*keys).agg(
         F.sum("net_revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("quantity").cast(T.DecimalType(22, 2)).alias("total_units"),
-        F.countDistinct("order_id").alias("order_count"),
+        F.count(F.when(F.col("nth_of_order") == 1, F.col("order_id"))).alias("order_count"),
     )
     w = Window.orderBy(F.col("total_revenue").desc_nulls_last())
     return agg.withColumn("revenue_rank", F.dense_rank().over(w).cast("int")) \

@@ -31,6 +31,12 @@ def test_rank_filters_are_partial_group_limits(spark):
     assert "WindowGroupLimit" in _plan(customers.top_customers_per_segment(spark, root))
 
 
+def test_orders_of_a_product_are_counted_without_a_table_of_all_lines(spark):
+    plan = _plan(analyses.top_product_ranking(spark, data_dir("sf0.001")))
+    keys = [line.split("functions=")[0] for line in plan.split("\n") if "HashAggregate(" in line]
+    assert keys and not any("order_id" in k or "o_orderkey" in k for k in keys)
+
+
 def test_line_scan_is_not_read_whole_for_a_two_column_query(spark):
     sales = load_sales(spark, data_dir("sf0.001")).select("order_month", "net_revenue")
     scan = [line for line in _plan(sales).split("\n") if "raw_lineitems" in line and "ReadSchema" in line]
