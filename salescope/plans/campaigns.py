@@ -34,7 +34,9 @@ def attribute_discounts(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     A campaign on the product goes before one on its category. Campaigns are
     spread over their days, within the days that have sales, so that lines find
-    theirs by equal keys; the lines themselves are never copied.
+    theirs by equal keys; the lines themselves are never copied. The days of
+    products grow with the data, which their campaigns' own size does not show,
+    so they are merged with the lines and never broadcast.
     """
     given = sales.where("discount_rate != 0").select("product_id", "product_type", "order_date", "gross_revenue", "discount_amount")
     first, last = sales.agg(F.min("order_date"), F.max("order_date")).first()
@@ -42,7 +44,7 @@ def attribute_discounts(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
         "last", F.when(F.col("end_date").isNotNull(), F.least("end_date", F.lit(last).cast("date"))))
     by_product = campaign_of_day(dated, "p_partkey").toDF("product_id", "order_date", "of_product")
     by_category = campaign_of_day(dated.where("p_partkey is null"), "p_type").toDF("product_type", "order_date", "of_category")
-    found = given.join(by_product, ["product_id", "order_date"], "left").join(by_category, ["product_type", "order_date"], "left")
+    found = given.join(by_product.hint("merge"), ["product_id", "order_date"], "left").join(by_category, ["product_type", "order_date"], "left")
     costs = found.withColumn("campaign", F.coalesce("of_product", "of_category")).groupBy(F.col("campaign.campaign_id").alias("id")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("gross_revenue").alias("gross"), F.sum("discount_amount").alias("given"),
         F.sum(F.round(F.col("gross_revenue") * F.col("campaign.planned_rate"), 2)).alias("planned"))
@@ -51,9 +53,8 @@ def attribute_discounts(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
         return F.coalesce(column, F.lit(0)).cast(TOTAL)
 
     planned = F.when(F.col("planned_rate").isNotNull(), total("planned")).alias("planned_discount")
-    known = campaigns.select("campaign_id", "planned_rate").join(costs, F.col("campaign_id") == F.col("id"), "left")
-    none = costs.where("id is null").withColumns({"campaign_id": F.lit(None).cast("long"), "planned_rate": F.lit(None).cast("decimal(12,2)")})
-    return known.unionByName(none).select(
+    # Costs without a campaign match none and stay as a row of their own.
+    return campaigns.select("campaign_id", "planned_rate").join(costs, F.col("campaign_id") == F.col("id"), "full_outer").select(
         "campaign_id", F.coalesce("line_count", F.lit(0)).alias("line_count"), total("gross").alias("total_gross_revenue"),
         total("given").alias("total_discount_given"), planned)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import data_dir
-from salescope.plans import analyses, catalog, customers
+from salescope.plans import analyses, campaigns, catalog, customers
 from salescope.plans.enrichment import load_sales
 
 
@@ -37,6 +37,12 @@ def test_orders_of_a_product_are_counted_without_a_table_of_all_lines(spark):
     assert keys and not any("order_id" in k or "o_orderkey" in k for k in keys)
 
 
+def test_campaign_days_of_products_are_not_broadcast(spark):
+    plan = _plan(campaigns.campaign_discount_attribution(spark, data_dir("sf0.001")))
+    joins = [line for line in plan.split("\n") if "Join [product_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_line_scan_is_not_read_whole_for_a_two_column_query(spark):
     sales = load_sales(spark, data_dir("sf0.001")).select("order_month", "net_revenue")
     scan = [line for line in _plan(sales).split("\n") if "raw_lineitems" in line and "ReadSchema" in line]
