@@ -18,7 +18,8 @@ around words do not matter. Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,15 @@ WIDTH = 8
 LITERAL = 4
 # Windows in a row that are a leak in an item of any length: together 13 words.
 ENOUGH = 6
+# Words of short texts that are handled at once.
+TOGETHER = 1 << 14
 # Bits of the bitmap: 2 MB.
 BITMAP = 1 << 24
 # A window that very many documents share is joined in so many parts.
 PARTS = 32
-UNITS = ("mm cm m km in ft yd mi g kg mg lb oz l ml s ms min h hr hrs kb mb gb tb w kw v usd eur gbp inch inches foot feet yards mile miles "
+UNITS = frozenset(("mm cm m km in ft yd mi g kg mg lb oz l ml s ms min h hr hrs kb mb gb tb w kw v usd eur gbp inch inches foot feet yards mile miles "
          "metres meters kilometres kilometers grams kilograms pounds ounces litres liters seconds minutes hours days weeks months years "
-         "dollars cents euros percent degrees").split()
+         "dollars cents euros percent degrees").split())
 NUMBER = re.compile(r"[^\w]*\d[\d.,:/^-]*\w{0,3}[^\w]*")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
@@ -52,25 +55,35 @@ NO_WORD = np.uint64(WordHashes().compute("") & ~15)
 
 class TemplateWords(WordHashes):
     def compute(self, word: str) -> int:
-        bare = EDGES.sub("", word)
-        marks = (IS_NUMBER * bool(NUMBER.fullmatch(word)) | IS_UNIT * (bare.lower() in UNITS)
-                 | IS_CAPITAL * (bare[:1].isupper() and bare != bare.upper()) | ENDS * (word.rstrip("\"')]»”").endswith((".", "!", "?", ":"))))
-        return super().compute(bare.lower()) & ~15 | marks
-
-
-def template(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The template's hashes, which of them are placeholders, and the word at which each begins."""
+        bare = word.strip(string.punctuation)
+        is_number = False
+        if not bare.isalpha():  # other words are letters between ASCII marks and need no patterns
+            bare = EDGES.sub("", word)
+            is_number = bool(NUMBER.fullmatch(word))
+        lower = bare.lower()
+        marks = IS_NUMBER * is_number | IS_UNIT * (lower in UNITS) | IS_CAPITAL * (bare[:1].isupper() and bare != bare.upper())
+        if len(bare) < len(word) and word.rstrip("\"')]»”").endswith((".", "!", "?", ":")):
+            marks |= ENDS
+        return super().compute(lower) & ~15 | marks
+
+
+def template(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The templates' hashes, which of them are placeholders, and the word at which each begins; ``texts`` are the first words of texts."""
     marks = words & np.uint64(15)
     is_number = marks & np.uint64(IS_NUMBER) > 0
     begins = np.ones(len(words), bool)
     begins[1:] = marks[:-1] & np.uint64(ENDS) > 0
+    begins[texts] = True
     is_unit = marks & np.uint64(IS_UNIT) > 0
     is_unit[1:] &= is_number[:-1]
-    is_unit[:1] = False
+    is_unit[texts] = False
     is_name = (marks & np.uint64(IS_CAPITAL) > 0) & ~begins
     kind = np.select([is_number, is_unit, is_name], [1, 2, 3], 0)
     hashes = np.where(kind > 0, kind.astype(np.uint64), words & ~np.uint64(15))
-    starts = np.flatnonzero(np.concatenate(([True], (kind[1:] == 0) | (kind[1:] != kind[:-1])))) if len(words) else np.zeros(0, np.int64)
+    is_start = np.ones(len(words), bool)
+    is_start[1:] = (kind[1:] == 0) | (kind[1:] != kind[:-1])
+    is_start[texts] = True
+    starts = np.flatnonzero(is_start)
     return mixed(hashes[starts]), kind[starts] > 0, starts
 
 
@@ -97,28 +110,48 @@ def find_windows(text: str, known: TemplateWords, bitmap: np.ndarray | None, len
 
     Without a bitmap, all windows; or, if there are none, all words of ``text`` as one run. ``words`` is the length of a run, 0 for windows.
     """
-    found = text.split()
+    return next(find_in_all([text], known, bitmap, lengths))
+
+
+def find_in_all(texts: Iterable[str], known: TemplateWords, bitmap: np.ndarray | None, lengths: Sequence[int] = ()) -> Iterator[list[dict]]:
+    """What ``find_windows`` finds in each of ``texts``; about ``TOGETHER`` words are handled at once, since most texts are short."""
+    found, ends = [], [0]
+    for text in texts:
+        found += text.split()
+        ends.append(len(found))
+        if len(found) >= TOGETHER or len(ends) > TOGETHER:
+            yield from _find(found, ends, known, bitmap, lengths)
+            found, ends = [], [0]
+    yield from _find(found, ends, known, bitmap, lengths)
+
+
+def _find(found: list[str], ends: list[int], known: TemplateWords, bitmap: np.ndarray | None, lengths: Sequence[int]) -> Iterator[list[dict]]:
+    """The windows and runs of each text; ``found`` are the words of all, and text i those from ``ends[i]`` to ``ends[i + 1]``."""
     words = known.array(found)
-    hashes, is_slot, starts = template(words)
+    firsts = np.array(ends[:-1], np.int64)
+    hashes, is_slot, starts = template(words, firsts[firsts < len(found)])
     windows = runs(hashes, WIDTH)
-    out = []
+    out: list[list[dict]] = [[] for _ in firsts]
     if len(windows):
         slots = np.concatenate(([0], np.cumsum(is_slot)))
-        fits = slots[WIDTH:] - slots[:-WIDTH] <= WIDTH - LITERAL
+        text_of = np.searchsorted(firsts, starts, "right") - 1
+        fits = (slots[WIDTH:] - slots[:-WIDTH] <= WIDTH - LITERAL) & (text_of[: len(windows)] == text_of[WIDTH - 1 :])
         if bitmap is not None:
             fits &= _in_bitmap(windows, bitmap)
-        ends = [*starts[1:], len(found)]
-        out = [{"window": int(windows[i].view(np.int64)), "place": int(i), "words": 0,
-                "values": [EDGES.sub("", " ".join(found[starts[j] : ends[j]])) for j in range(i, i + WIDTH) if is_slot[j]]}
-               for i in np.flatnonzero(fits)]
-    if bitmap is None:
-        whole = int(np.count_nonzero(words & ~np.uint64(15) != NO_WORD))
-        lengths = [whole] if whole and not out else []
-    for n, held in exact_runs(words, lengths) if lengths else ():
-        at = np.arange(len(held)) if bitmap is None else np.flatnonzero(_in_bitmap(held, bitmap))
-        at = at[np.unique(held[at], return_index=True)[1]]  # a run that a text repeats counts once
-        out += [{"window": int(held[i].view(np.int64)), "place": int(i), "words": n, "values": []} for i in at]
-    return out
+        places = np.arange(len(starts)) - np.searchsorted(starts, firsts)[text_of]
+        stops = np.append(starts[1:], len(found))
+        for i in np.flatnonzero(fits):
+            out[text_of[i]].append({"window": int(windows[i].view(np.int64)), "place": int(places[i]), "words": 0,
+                                    "values": [EDGES.sub("", " ".join(found[starts[j] : stops[j]])) for j in range(i, i + WIDTH) if is_slot[j]]})
+    for held_by_text, first, end in zip(out, ends, ends[1:]):
+        if bitmap is None:
+            whole = int(np.count_nonzero(words[first:end] & ~np.uint64(15) != NO_WORD))
+            lengths = [whole] if whole and not held_by_text else []
+        for n, held in exact_runs(words[first:end], lengths) if lengths else ():
+            at = np.arange(len(held)) if bitmap is None else np.flatnonzero(_in_bitmap(held, bitmap))
+            at = at[np.unique(held[at], return_index=True)[1]]  # a run that a text repeats counts once
+            held_by_text += [{"window": int(held[i].view(np.int64)), "place": int(i), "words": n, "values": []} for i in at]
+        yield held_by_text
 
 
 def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, lengths: Sequence[int] = ()) -> DataFrame:
@@ -127,7 +160,7 @@ def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None, lengths: Sequ
     @F.arrow_udf(WINDOWS)
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("window", pa.int64()), ("place", pa.int32()), ("values", pa.list_(pa.string())), ("words", pa.int32())]))
-        return pa.array([find_windows(text.as_py(), known, bitmap, lengths) for text in texts], kind)
+        return pa.array(list(find_in_all((text.as_py() for text in texts), known, bitmap, lengths)), kind)
 
     return rows.where(F.col(key).isNotNull()).select(key, F.explode(find(text_or_empty("text"))).alias("w")).select(key, "w.*")
 
